@@ -45,6 +45,12 @@ def refreshed_store(spark: SparkSession, folder: str) -> Warehouse:
         return _refreshed[key]
 
 
+def use_store(spark: SparkSession, folder: str, wh: Warehouse) -> None:
+    """Serve jobs on ``folder`` from ``wh``, a store already refreshed from it."""
+    with _lock:
+        _refreshed[_key(spark, folder)] = wh
+
+
 def forget_stores() -> None:
     """Drop the per-session memo of refreshed stores (the tables stay on disk)."""
     with _lock:

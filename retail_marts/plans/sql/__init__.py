@@ -25,7 +25,12 @@ def names() -> list[str]:
     return sorted(f.name[:-4] for f in files if f.name.endswith(".sql") and not f.name.startswith("_"))
 
 
-def statement(name: str) -> str:
-    """The complete statement for job ``name``: shared expressions, then its SELECT."""
+def with_shared(select: str) -> str:
+    """A complete statement: the shared expressions, then ``select``."""
     shared = ",\n".join(_read(f).strip() for f in _SHARED)
-    return f"WITH {shared}\n{_read(name + '.sql').strip()}\n"
+    return f"WITH {shared}\n{select.strip()}\n"
+
+
+def statement(name: str) -> str:
+    """The complete statement for job ``name``."""
+    return with_shared(_read(name + ".sql"))
