@@ -34,7 +34,7 @@ def record_json(fields: list[str]) -> Column:
     return F.to_json(F.struct(*fields), _JSON_OPTIONS)
 
 
-def record_rank(unit: Column, seq: Column, fetched_at: Column, doc: Column) -> Column:
+def record_rank(unit: Column, seq: Column, fetched_at: Column, content: list[str]) -> Column:
     """Total order of records: load unit, position, fetch time, then a hash of the content.
 
     The last two only break ties between records that share unit and position,
@@ -42,16 +42,16 @@ def record_rank(unit: Column, seq: Column, fetched_at: Column, doc: Column) -> C
     """
     return F.struct(
         unit.alias("unit"), seq.alias("seq"), fetched_at.alias("fetched_at"),
-        F.xxhash64(doc).alias("doc_hash"),
+        F.xxhash64(*content).alias("doc_hash"),
     )
 
 
 # -- products ------------------------------------------------------------------
 
-def typed_products(feed: DataFrame) -> DataFrame:
-    """Product records with raw-table types, plus ``load_id``, ``seq`` and ``fetched_at``."""
+def typed_products(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Product records with raw-table types, plus ``load_id``, ``seq``, ``fetched_at`` and ``keep``."""
     return feed.select(
-        "load_id", "seq", "fetched_at",
+        *keep, "load_id", "seq", "fetched_at",
         F.col("id").alias("product_id"),
         "title", "description", "category",
         C.money("price", 10).alias("price"),
@@ -71,10 +71,11 @@ def flatten_products(feed: DataFrame) -> DataFrame:
 
 # -- carts -----------------------------------------------------------------------
 
-def typed_carts(feed: DataFrame) -> DataFrame:
-    """Cart headers with raw-table types, plus ``load_id``, ``seq``, ``fetched_at`` and ``products``."""
+def typed_carts(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cart headers with raw-table types, plus ``load_id``, ``seq``, ``fetched_at``, ``products``
+    and ``keep``."""
     return feed.select(
-        "load_id", "seq", "fetched_at",
+        *keep, "load_id", "seq", "fetched_at",
         F.col("id").alias("cart_id"),
         "user_id",
         C.money("total", 12).alias("total"),

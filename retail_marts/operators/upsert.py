@@ -6,13 +6,14 @@ table and the new batch. The merge is commutative and idempotent: batches may
 arrive in any order or twice and the table ends the same, which is what makes
 restarts and streaming safe.
 
-One shuffle on the key. ``max_by`` and ``min_by`` aggregate partially on the map
-side, so a key sent many times costs one partial row per task.
+One shuffle on the key. The newest row is picked with ``row_number()`` over the
+key; Spark keeps only the top row per key on the map side before the shuffle,
+so a record sent many times costs one row per task, not one per copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RANK = "_rank"
@@ -28,16 +29,23 @@ def latest_per_key(
     """One row per key: every column from the highest-ranked row.
 
     ``keep_first`` maps a column to a rank column; that column instead takes its
-    value from the row with the lowest such rank (a first-seen load time).
+    value from the row with the lowest such rank (a first-seen load time), and
+    the rank column keeps that lowest rank.
     """
-    keep_first = keep_first or {}
-    first_ranks = sorted(set(keep_first.values()))
-    values = [c for c in rows.columns if c not in keys and c not in keep_first and c not in first_ranks]
-    aggs = [F.max_by(F.struct(*values), F.col(rank)).alias("_latest")]
-    aggs += [F.min_by(F.col(c), F.col(r)).alias(c) for c, r in keep_first.items()]
-    aggs += [F.min(r).alias(r) for r in first_ranks]
-    merged = rows.groupBy(*keys).agg(*aggs)
-    return merged.select(*keys, "_latest.*", *keep_first, *first_ranks).select(*rows.columns)
+    out = rows
+    if keep_first:
+        whole_key = Window.partitionBy(*keys)
+        for column, first_rank in keep_first.items():
+            out = out.withColumn(column, F.min_by(column, first_rank).over(whole_key))
+        for first_rank in set(keep_first.values()):
+            out = out.withColumn(first_rank, F.min(first_rank).over(whole_key))
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(rank).desc())
+    return (
+        out.withColumn("_position", F.row_number().over(newest_first))
+        .where(F.col("_position") == 1)
+        .drop("_position")
+        .select(*rows.columns)
+    )
 
 
 def upsert(

@@ -15,19 +15,22 @@ one step, then appends audit rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts import schemas
 from retail_marts.operators import checks
 from retail_marts.operators.flatten import (
-    explode_cart_items, explode_lines, record_rank, typed_carts, typed_products, typed_users,
+    CART_DOC_FIELDS, PRODUCT_DOC_FIELDS, USER_DOC_FIELDS, explode_cart_items, explode_lines,
+    record_rank, typed_carts, typed_products, typed_users,
 )
 from retail_marts.operators.upsert import FIRST, RANK, upsert
 from retail_marts.sources.audit import AuditLog, attempts, utc_now
-from retail_marts.sources.feeds import Feeds
+from retail_marts.sources.feeds import Feeds, spread
 from retail_marts.sources.warehouse import Warehouse
 
 PRODUCTS, CARTS, CART_ITEMS, USERS = "raw_products", "raw_carts", "raw_cart_items", "raw_users"
@@ -40,41 +43,50 @@ USER_SNAPSHOT, USER_SNAPSHOT_MANIFEST = "snapshots/users", "snapshots/users_mani
 
 def product_rows(feed: DataFrame) -> DataFrame:
     """Raw product rows with the rank of their record and of their first sighting."""
-    t = typed_products(feed)
+    ranked = feed.withColumn(
+        RANK, record_rank(F.col("load_id"), F.col("seq"), F.col("fetched_at"), PRODUCT_DOC_FIELDS))
+    t = typed_products(ranked, keep=(RANK,))
     return t.select(
         *[c for c in schemas.RAW_PRODUCTS if c != "ingested_at"],
         F.col("fetched_at").alias("ingested_at"),
-        record_rank(F.col("load_id"), F.col("seq"), F.col("fetched_at"), F.col("raw_json")).alias(RANK),
+        RANK,
         F.struct("load_id", "seq", "fetched_at").alias(FIRST),
     )
 
 
-def _ranked_carts(feed: DataFrame) -> DataFrame:
-    t = typed_carts(feed)
-    return t.withColumn(
-        RANK, record_rank(F.col("load_id"), F.col("seq"), F.col("fetched_at"), F.col("raw_json"))
-    ).withColumn("ingested_at", F.col("fetched_at"))
+def _cart_rank(feed: DataFrame) -> DataFrame:
+    return feed.withColumn(
+        RANK, record_rank(F.col("load_id"), F.col("seq"), F.col("fetched_at"), CART_DOC_FIELDS))
 
 
 def cart_rows(feed: DataFrame) -> DataFrame:
     """Raw cart header rows with the rank of their record."""
-    return _ranked_carts(feed).select(*schemas.RAW_CARTS, RANK)
+    t = typed_carts(_cart_rank(feed), keep=(RANK,))
+    return t.withColumn("ingested_at", F.col("fetched_at")).select(*schemas.RAW_CARTS, RANK)
 
 
 def cart_line_rows(feed: DataFrame) -> DataFrame:
-    """Raw cart line rows, each with the rank of the cart record it came from."""
-    lines = explode_lines(_ranked_carts(feed), ["cart_id", "ingested_at", RANK])
+    """Raw cart line rows, each with the rank of the cart record it came from.
+
+    The rank is the one ``cart_rows`` gives the record's header, computed from
+    the same columns, so headers and lines always come from the same record.
+    """
+    carts = _cart_rank(feed).select(
+        F.col("id").alias("cart_id"), F.col("fetched_at").alias("ingested_at"), RANK, "products")
+    lines = explode_lines(carts, ["cart_id", "ingested_at", RANK])
     return lines.select(*schemas.RAW_CART_ITEMS, RANK)
 
 
 def user_rows(feed: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Raw user rows; ``envelopes`` gives each accepted envelope's ``extracted_at``."""
-    t = typed_users(feed.join(envelopes, "envelope_id"), keep=("extracted_at",))
+    joined = feed.join(envelopes, "envelope_id")
+    ranked = joined.withColumn(
+        RANK, record_rank(F.col("extracted_at"), F.col("envelope_id"), F.col("seq"), USER_DOC_FIELDS))
+    t = typed_users(ranked, keep=("extracted_at", RANK))
     return t.select(
         *[c for c in schemas.RAW_USERS if c != "ingested_at"],
         F.col("extracted_at").alias("ingested_at"),
-        record_rank(F.col("extracted_at"), F.col("envelope_id"), F.col("seq"), F.col("raw_json"))
-        .alias(RANK),
+        RANK,
     )
 
 
@@ -128,10 +140,29 @@ class RawTables:
 
 # -- jobs --------------------------------------------------------------------------
 
+@contextmanager
+def kept(df: DataFrame):
+    """Keep a small per-load result (one row per load unit) for the job's several passes."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def ingest_products(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = None) -> None:
     """Upsert accepted product loads into ``raw_products``; keep first-seen load time."""
+    with spread(feed) as feed:
+        _ingest_products(wh, feed, audit)
+
+
+def _ingest_products(wh: Warehouse, feed: DataFrame, audit: AuditLog | None) -> None:
     started = utc_now()
-    rejected = rejected_units(checks.product_violations(feed))
+    with kept(rejected_units(checks.product_violations(feed))) as rejected:
+        _apply_products(wh, feed, rejected, audit, started)
+
+
+def _apply_products(wh, feed, rejected, audit, started) -> None:
     accepted = accepted_only(feed, "load_id", rejected)
     latest = accepted.agg(F.max("load_id")).first()[0]
     staged = {}
@@ -150,8 +181,17 @@ def ingest_products(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = Non
 
 def ingest_carts(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = None) -> None:
     """Upsert accepted cart loads into ``raw_carts`` and ``raw_cart_items`` together."""
+    with spread(feed) as feed:
+        _ingest_carts(wh, feed, audit)
+
+
+def _ingest_carts(wh: Warehouse, feed: DataFrame, audit: AuditLog | None) -> None:
     started = utc_now()
-    rejected = rejected_units(checks.cart_violations(feed))
+    with kept(rejected_units(checks.cart_violations(feed))) as rejected:
+        _apply_carts(wh, feed, rejected, audit, started)
+
+
+def _apply_carts(wh, feed, rejected, audit, started) -> None:
     accepted = accepted_only(feed, "load_id", rejected)
     latest = accepted.agg(F.max("load_id")).first()[0]
     staged = {}
@@ -199,8 +239,17 @@ def envelope_decisions(users: DataFrame, manifests: DataFrame) -> DataFrame:
 def ingest_users(wh: Warehouse, users: DataFrame, manifests: DataFrame,
                  audit: AuditLog | None = None) -> None:
     """Load accepted customer envelopes into ``raw_users``; passwords never reach storage."""
+    with spread(users) as users:
+        _ingest_users(wh, users, manifests, audit)
+
+
+def _ingest_users(wh: Warehouse, users: DataFrame, manifests: DataFrame, audit: AuditLog | None) -> None:
     started = utc_now()
-    decisions = envelope_decisions(users, manifests)
+    with kept(envelope_decisions(users, manifests)) as decisions:
+        _apply_users(wh, users, decisions, audit, started)
+
+
+def _apply_users(wh, users, decisions, audit, started) -> None:
     accepted_envelopes = decisions.where(F.col("error_message").isNull()).select("envelope_id", "extracted_at")
     latest = accepted_envelopes.orderBy(F.desc("extracted_at"), F.desc("envelope_id")).limit(1).collect()
     staged = {}
