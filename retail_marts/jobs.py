@@ -296,4 +296,17 @@ def inventory_risk_slice(spark, folder):
     return mart_inventory_risk(spark, folder)
 
 
+
+def approx_distinct_buyers_per_product(spark, folder):
+    return reports.approx_distinct_buyers_per_product(_models(spark, folder)["fct_sales"])
+
+
+def approx_category_buyers(spark, folder):
+    return reports.approx_category_buyers(_models(spark, folder)["fct_sales"])
+
+
+def approx_cart_value_quantiles(spark, folder):
+    return reports.approx_cart_value_quantiles(_raw(spark, folder).carts)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -219,3 +219,51 @@ def feed_duplicates(products: DataFrame, carts: DataFrame, users: DataFrame) ->
         _duplicates(carts, "cart_feed", "load_id", ["seq", "fetched_at"]),
         _duplicates(users, "user_feed", "envelope_id", ["seq"]),
     ])
+
+
+# -- approximate reach and distribution ------------------------------------------
+
+# log2 of the HLL sketch size: 2^14 buckets, a relative standard error near 0.8%,
+# so a 5% bound holds at over six standard errors. Small counts are kept as an
+# exact list of hashes inside the sketch.
+HLL_LG_K = 14
+# percentile_approx accuracy: rank error at most 1/accuracy of the row count.
+QUANTILE_ACCURACY = 10_000
+CART_VALUE_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_distinct(column: str) -> Column:
+    """Estimated number of distinct non-NULL values; mergeable HLL sketch, 0 when none."""
+    return F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K)), F.lit(0)
+    ).cast("long")
+
+
+def approx_distinct_buyers_per_product(sales: DataFrame) -> DataFrame:
+    """Per sold product: exact line count and an estimate of distinct buyers."""
+    return sales.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), approx_distinct("user_id").alias("buyers"))
+
+
+def approx_category_buyers(sales: DataFrame) -> DataFrame:
+    """Per category: exact line count, estimated distinct buyers and carts."""
+    return sales.groupBy("category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        approx_distinct("user_id").alias("buyers"),
+        approx_distinct("cart_id").alias("carts"),
+    )
+
+
+def approx_cart_value_quantiles(raw_carts: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of discounted cart value; values from the data."""
+    values = raw_carts.agg(
+        F.percentile_approx("discounted_total", list(CART_VALUE_QUANTILES), QUANTILE_ACCURACY).alias("v"))
+    pairs = F.arrays_zip(
+        F.array(*[F.lit(q) for q in CART_VALUE_QUANTILES]).alias("quantile"),
+        F.coalesce(F.col("v"), F.array(*[F.lit(None).cast("decimal(12,2)")] * len(CART_VALUE_QUANTILES)))
+        .alias("value"),
+    )
+    return values.select(F.explode(pairs).alias("q")).select(
+        F.col("q.quantile").cast("double").alias("quantile"),
+        F.col("q.value").cast("decimal(12,2)").alias("value"),
+    )
