@@ -309,4 +309,32 @@ def approx_cart_value_quantiles(spark, folder):
     return reports.approx_cart_value_quantiles(_raw(spark, folder).carts)
 
 
+
+# -- continuous loads ----------------------------------------------------------------
+
+def _stream_store(spark: SparkSession) -> Warehouse:
+    session.configure(spark)
+    return Warehouse(spark, session.new_storage_root(spark, "stream"))
+
+
+def stream_product_ingest(spark, folder):
+    from retail_marts.streaming import ingest as streaming
+    return streaming.stream_products(spark, folder, _stream_store(spark))
+
+
+def stream_cart_ingest(spark, folder):
+    from retail_marts.streaming import ingest as streaming
+    return streaming.stream_carts(spark, folder, _stream_store(spark))
+
+
+def stream_user_ingest(spark, folder):
+    from retail_marts.streaming import ingest as streaming
+    return streaming.stream_users(spark, folder, _stream_store(spark))
+
+
+def stream_load_health(spark, folder):
+    from retail_marts.streaming.load_health import stream_load_health as run
+    return run(spark, folder, _stream_store(spark))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -43,8 +43,8 @@ def _violations(feed: DataFrame, name: str, unit: str, rules: Column) -> DataFra
     )
 
 
-def product_violations(feed: DataFrame) -> DataFrame:
-    """Product records that break a raw-table rule: one row per record and rule."""
+def product_rules() -> Column:
+    """Names of the raw-table rules a product record breaks (empty when none)."""
     out_of_range = _any([
         C.does_not_fit("price", C.money("price", 10)),
         C.does_not_fit("discount_percentage", C.money("discount_percentage", 5)),
@@ -52,16 +52,20 @@ def product_violations(feed: DataFrame) -> DataFrame:
         C.does_not_fit("stock", C.checked_int("stock")),
         C.does_not_fit("weight", C.whole_int("weight")),
     ])
-    rules = _rules(
+    return _rules(
         ("key_null", F.col("id").isNull()),
         ("too_long", _too_long(schemas.PRODUCT_LENGTH_LIMITS)),
         ("out_of_range", out_of_range),
     )
-    return _violations(feed, "product_feed", "load_id", rules)
 
 
-def cart_violations(feed: DataFrame) -> DataFrame:
-    """Cart records that break a rule of the header or the line table."""
+def product_violations(feed: DataFrame) -> DataFrame:
+    """Product records that break a raw-table rule: one row per record and rule."""
+    return _violations(feed, "product_feed", "load_id", product_rules())
+
+
+def cart_rules() -> Column:
+    """Names of the rules of the header or the line table a cart record breaks."""
     lines = F.coalesce(F.col("products"), F.array())
 
     def line_overflow(x):
@@ -80,22 +84,30 @@ def cart_violations(feed: DataFrame) -> DataFrame:
         C.does_not_fit("total_quantity", C.checked_int("total_quantity")),
         F.exists(lines, line_overflow),
     ])
-    rules = _rules(
+    return _rules(
         ("key_null", F.col("id").isNull()),
         ("required_null", F.exists(lines, lambda x: x["id"].isNull())),
         ("out_of_range", out_of_range),
     )
-    return _violations(feed, "cart_feed", "load_id", rules)
 
 
-def user_violations(feed: DataFrame) -> DataFrame:
-    """Customer records that break a rule of the raw user table."""
-    rules = _rules(
+def cart_violations(feed: DataFrame) -> DataFrame:
+    """Cart records that break a rule of the header or the line table."""
+    return _violations(feed, "cart_feed", "load_id", cart_rules())
+
+
+def user_rules() -> Column:
+    """Names of the raw user table rules a customer record breaks."""
+    return _rules(
         ("key_null", F.col("id").isNull()),
         ("too_long", _too_long(schemas.USER_LENGTH_LIMITS)),
         ("bad_date", C.bad_birth_date("birth_date")),
     )
-    return _violations(feed, "user_feed", "envelope_id", rules)
+
+
+def user_violations(feed: DataFrame) -> DataFrame:
+    """Customer records that break a rule of the raw user table."""
+    return _violations(feed, "user_feed", "envelope_id", user_rules())
 
 
 def check_constraints(products: DataFrame, carts: DataFrame, users: DataFrame) -> DataFrame:

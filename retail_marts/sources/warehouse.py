@@ -103,6 +103,9 @@ class Warehouse:
         entry = self.tables().get(name)
         return entry["path"] if entry else None
 
+    def exists_path(self, path: str) -> bool:
+        return bool(self._fs.exists(self._Path(path)))
+
     # -- append-only tables ---------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only Parquet folder (one job commit per append)."""
