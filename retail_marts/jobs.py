@@ -337,4 +337,32 @@ def stream_load_health(spark, folder):
     return run(spark, folder, _stream_store(spark))
 
 
+
+# -- incremental marts ------------------------------------------------------------------
+
+_incremental: dict[tuple[str, str], object] = {}
+
+
+def incremental_marts(spark: SparkSession, folder: str):
+    """The incremental fact and product mart after applying every load of ``folder`` in order."""
+    from retail_marts.plans.incremental import apply_loads_in_order
+
+    key = _key(spark, folder)
+    with _lock:
+        if key not in _incremental:
+            session.configure(spark)
+            wh = Warehouse(spark, session.new_storage_root(spark, "incremental"))
+            feeds = Feeds.from_folder(spark, folder)
+            _incremental[key] = apply_loads_in_order(wh, feeds.products, feeds.carts, feeds.users, feeds.manifests)
+        return _incremental[key]
+
+
+def incremental_fct_sales(spark, folder):
+    return incremental_marts(spark, folder).fact()
+
+
+def incremental_product_performance(spark, folder):
+    return incremental_marts(spark, folder).product_mart()
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
