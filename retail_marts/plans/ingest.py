@@ -31,6 +31,7 @@ from retail_marts.operators.flatten import (
 from retail_marts.operators.upsert import FIRST, RANK, upsert
 from retail_marts.sources.audit import AuditLog, attempts, utc_now
 from retail_marts.sources.feeds import Feeds, spread
+from retail_marts.sources.snapshots import write_envelope, write_snapshot
 from retail_marts.sources.warehouse import Warehouse
 
 PRODUCTS, CARTS, CART_ITEMS, USERS = "raw_products", "raw_carts", "raw_cart_items", "raw_users"
@@ -172,7 +173,7 @@ def _apply_products(wh, feed, rejected, audit, started) -> None:
         staged.update(wh.stage(PRODUCTS, merged))
     if latest is not None:
         snapshot = accepted.where(F.col("load_id") == latest).drop("load_id", "seq", "fetched_at")
-        staged.update(wh.stage(PRODUCT_SNAPSHOT, snapshot, "json"))
+        staged.update(write_snapshot(wh, PRODUCT_SNAPSHOT, snapshot))
     wh.commit(staged, note="ingest products")
     if audit is not None:
         units = unit_summary(feed, "load_id", rejected)
@@ -203,9 +204,8 @@ def _apply_carts(wh, feed, rejected, audit, started) -> None:
         ))
     if latest is not None:
         newest = accepted.where(F.col("load_id") == latest)
-        staged.update(wh.stage(CART_SNAPSHOT, newest.drop("load_id", "seq", "fetched_at"), "json"))
-        staged.update(wh.stage(
-            CART_LINE_SNAPSHOT, explode_cart_items(newest).drop("load_id", "seq"), "json"))
+        staged.update(write_snapshot(wh, CART_SNAPSHOT, newest.drop("load_id", "seq", "fetched_at")))
+        staged.update(write_snapshot(wh, CART_LINE_SNAPSHOT, explode_cart_items(newest).drop("load_id", "seq")))
     # Headers and lines become visible in the same commit.
     wh.commit(staged, note="ingest carts")
     if audit is not None:
@@ -258,14 +258,8 @@ def _apply_users(wh, users, decisions, audit, started) -> None:
         staged.update(wh.stage(USERS, upsert(wh.read(USERS), rows, ["user_id"])))
     if latest:
         newest = latest[0]
-        records = users.where(F.col("envelope_id") == newest["envelope_id"]).drop("password", "envelope_id", "seq")
-        staged.update(wh.stage(USER_SNAPSHOT, records, "json"))
-        manifest = records.agg(F.count(F.lit(1)).alias("total_users")).select(
-            F.lit(schemas.USERS_SOURCE).alias("source"),
-            F.lit(newest["extracted_at"]).alias("extracted_at"),
-            "total_users",
-        )
-        staged.update(wh.stage(USER_SNAPSHOT_MANIFEST, manifest, "json"))
+        records = users.where(F.col("envelope_id") == newest["envelope_id"])
+        staged.update(write_envelope(wh, USER_SNAPSHOT, records, schemas.USERS_SOURCE, newest["extracted_at"]))
     wh.commit(staged, note="ingest users")
     if audit is not None:
         units = decisions.select(F.col("envelope_id").alias("load_key"), F.col("held").alias("rows"), "error_message")
