@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts import schemas
@@ -93,25 +93,34 @@ def user_rows(feed: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 # -- load decisions --------------------------------------------------------------
 
-def rejected_units(violations: DataFrame) -> DataFrame:
-    """One row per rejected unit with an error message naming the broken rules."""
-    return violations.groupBy("unit_id").agg(
-        F.concat(
-            F.lit("rejected: "), F.count(F.lit(1)).cast("string"),
-            F.lit(" record rule violations ("),
-            F.array_join(F.array_sort(F.collect_set("rule")), ", "), F.lit(")"),
-        ).alias("error_message")
+def _rejection_message(violating: Column, rules: Column) -> Column:
+    return F.when(violating > 0, F.concat(
+        F.lit("rejected: "), violating.cast("string"), F.lit(" records break raw-table rules ("),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(rules))), ", "), F.lit(")")))
+
+
+def load_summary(feed: DataFrame, unit: str, rules: Column, extra=()) -> DataFrame:
+    """Per load unit, in one pass: received rows, extra counts, and the rejection message.
+
+    ``error_message`` is NULL for an accepted unit. The result has one small row
+    per unit, so the loaders keep it for their later passes.
+    """
+    broken = F.size(rules) > 0
+    return feed.groupBy(F.col(unit).alias("load_key")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *extra,
+        _rejection_message(F.count_if(broken), F.collect_set(F.when(broken, rules))).alias("error_message"),
     )
 
 
-def unit_summary(feed: DataFrame, unit: str, rejected: DataFrame, extra=()) -> DataFrame:
-    """Per load unit: received rows, any extra counts, and the rejection message (or NULL)."""
-    counts = feed.groupBy(F.col(unit).alias("load_key")).agg(F.count(F.lit(1)).alias("rows"), *extra)
-    return counts.join(rejected.withColumnRenamed("unit_id", "load_key"), "load_key", "left")
+def accepted_only(feed: DataFrame, unit: str, summary: DataFrame) -> DataFrame:
+    rejected = summary.where(F.col("error_message").isNotNull()).select(F.col("load_key").alias(unit))
+    return feed.join(rejected, unit, "left_anti")
 
 
-def accepted_only(feed: DataFrame, unit: str, rejected: DataFrame) -> DataFrame:
-    return feed.join(rejected.select(F.col("unit_id").alias(unit)), unit, "left_anti")
+def latest_accepted(summary: DataFrame):
+    """The largest accepted load key, or None (read from the kept summary)."""
+    return summary.where(F.col("error_message").isNull()).agg(F.max("load_key")).first()[0]
 
 
 @dataclass
@@ -159,13 +168,13 @@ def ingest_products(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = Non
 
 def _ingest_products(wh: Warehouse, feed: DataFrame, audit: AuditLog | None) -> None:
     started = utc_now()
-    with kept(rejected_units(checks.product_violations(feed))) as rejected:
-        _apply_products(wh, feed, rejected, audit, started)
+    with kept(load_summary(feed, "load_id", checks.product_rules())) as summary:
+        _apply_products(wh, feed, summary, audit, started)
 
 
-def _apply_products(wh, feed, rejected, audit, started) -> None:
-    accepted = accepted_only(feed, "load_id", rejected)
-    latest = accepted.agg(F.max("load_id")).first()[0]
+def _apply_products(wh, feed, summary, audit, started) -> None:
+    accepted = accepted_only(feed, "load_id", summary)
+    latest = latest_accepted(summary)
     staged = {}
     if latest is not None or not wh.exists(PRODUCTS):
         merged = upsert(wh.read(PRODUCTS), product_rows(accepted), ["product_id"],
@@ -176,8 +185,7 @@ def _apply_products(wh, feed, rejected, audit, started) -> None:
         staged.update(write_snapshot(wh, PRODUCT_SNAPSHOT, snapshot))
     wh.commit(staged, note="ingest products")
     if audit is not None:
-        units = unit_summary(feed, "load_id", rejected)
-        audit.append(attempts(units, schemas.PRODUCTS_SOURCE, schemas.RAW_PRODUCTS_TABLE), started)
+        audit.append(attempts(summary, schemas.PRODUCTS_SOURCE, schemas.RAW_PRODUCTS_TABLE), started)
 
 
 def ingest_carts(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = None) -> None:
@@ -188,13 +196,14 @@ def ingest_carts(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = None)
 
 def _ingest_carts(wh: Warehouse, feed: DataFrame, audit: AuditLog | None) -> None:
     started = utc_now()
-    with kept(rejected_units(checks.cart_violations(feed))) as rejected:
-        _apply_carts(wh, feed, rejected, audit, started)
+    n_lines = F.coalesce(F.sum(F.size(F.coalesce("products", F.array()))), F.lit(0)).alias("lines")
+    with kept(load_summary(feed, "load_id", checks.cart_rules(), extra=[n_lines])) as summary:
+        _apply_carts(wh, feed, summary, audit, started)
 
 
-def _apply_carts(wh, feed, rejected, audit, started) -> None:
-    accepted = accepted_only(feed, "load_id", rejected)
-    latest = accepted.agg(F.max("load_id")).first()[0]
+def _apply_carts(wh, feed, summary, audit, started) -> None:
+    accepted = accepted_only(feed, "load_id", summary)
+    latest = latest_accepted(summary)
     staged = {}
     if latest is not None or not wh.exists(CARTS):
         staged.update(wh.stage(CARTS, upsert(wh.read(CARTS), cart_rows(accepted), ["cart_id"])))
@@ -209,28 +218,35 @@ def _apply_carts(wh, feed, rejected, audit, started) -> None:
     # Headers and lines become visible in the same commit.
     wh.commit(staged, note="ingest carts")
     if audit is not None:
-        n_lines = F.coalesce(F.sum(F.size(F.coalesce("products", F.array()))), F.lit(0))
-        units = unit_summary(feed, "load_id", rejected, extra=[n_lines.alias("lines")])
         audit.append(
-            attempts(units, schemas.CARTS_SOURCE, schemas.RAW_CARTS_TABLE)
-            .unionByName(attempts(units, schemas.CARTS_SOURCE, schemas.RAW_CART_ITEMS_TABLE, "lines")),
+            attempts(summary, schemas.CARTS_SOURCE, schemas.RAW_CARTS_TABLE)
+            .unionByName(attempts(summary, schemas.CARTS_SOURCE, schemas.RAW_CART_ITEMS_TABLE, "lines")),
             started,
         )
 
 
 def envelope_decisions(users: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Per envelope: ``extracted_at`` and a rejection message, NULL when accepted."""
-    envelope = checks.check_envelope(users, manifests).join(
-        manifests.select("envelope_id", "extracted_at"), "envelope_id", "left")
-    rules = rejected_units(checks.user_violations(users)).withColumnRenamed("unit_id", "envelope_id")
+    """Per envelope: ``extracted_at``, records held and a rejection message, NULL when accepted.
+
+    One pass over the records gives each envelope's count and broken rules; the
+    manifests add the declared count and extraction time.
+    """
+    per_envelope = load_summary(users, "envelope_id", checks.user_rules()).select(
+        F.col("load_key").alias("envelope_id"), F.col("rows").alias("held_rows"),
+        F.col("error_message").alias("rule_message"))
+    declared = manifests.select("envelope_id", F.col("total_users").alias("declared"), "extracted_at")
+    envelope = declared.join(per_envelope, "envelope_id", "full_outer").select(
+        "envelope_id", "extracted_at", "declared", "rule_message",
+        F.coalesce("held_rows", F.lit(0)).cast("long").alias("held"))
+    passed = (F.col("held") > 0) & F.col("declared").isNotNull() & \
+        F.coalesce(F.col("declared") == F.col("held"), F.lit(False))
     count_message = F.when(
-        ~F.col("passed"),
+        ~passed,
         F.concat(F.lit("rejected: envelope declares "),
                  F.coalesce(F.col("declared").cast("string"), F.lit("no count")),
                  F.lit(" records and holds "), F.col("held").cast("string")),
     )
-    joined = envelope.join(rules.withColumnRenamed("error_message", "rule_message"), "envelope_id", "left")
-    return joined.select(
+    return envelope.select(
         "envelope_id", "extracted_at", "held",
         F.coalesce(count_message, F.col("rule_message")).alias("error_message"),
     )
