@@ -8,6 +8,8 @@ mart reads the product mart), so their shared work is computed once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,15 +90,39 @@ def publish_marts(wh: Warehouse, raw: RawTables) -> dict[str, DataFrame]:
     return models
 
 
-def stored_models(wh: Warehouse, raw: RawTables) -> dict[str, DataFrame]:
+class StoredModels(Mapping):
+    """The 14 models of an earlier build, opened on first use.
+
+    Marts are read from their stored tables; staging and intermediate models are
+    views over the raw tables. A report that needs one mart opens only that one.
+    """
+
+    def __init__(self, wh: Warehouse, raw: RawTables):
+        self._wh, self._raw, self._open = wh, raw, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in LAYERS:
+            raise KeyError(name)
+        if name not in self._open:
+            if name in MARTS:
+                stored = self._wh.read(mart_table(name))
+                if stored is None:
+                    raise LookupError(f"mart {name} has not been built in {self._wh.root}")
+                self._open[name] = stored
+            else:
+                self._open.update({k: v for k, v in views(self._raw).items() if k not in self._open})
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(STAGING + INTERMEDIATE + MARTS)
+
+    def __len__(self) -> int:
+        return len(LAYERS)
+
+
+def stored_models(wh: Warehouse, raw: RawTables) -> StoredModels:
     """The 14 models of an earlier build: views over the raw tables, marts as stored."""
-    models = views(raw)
-    for name in MARTS:
-        stored = wh.read(mart_table(name))
-        if stored is None:
-            raise LookupError(f"mart {name} has not been built in {wh.root}")
-        models[name] = stored
-    return models
+    return StoredModels(wh, raw)
 
 
 def _count(df: DataFrame, layer: str, name: str, name_column: str) -> DataFrame:

@@ -16,7 +16,6 @@ one step, then appends audit rows.
 from __future__ import annotations
 
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -123,29 +122,37 @@ def latest_accepted(summary: DataFrame):
     return summary.where(F.col("error_message").isNull()).agg(F.max("load_key")).first()[0]
 
 
-@dataclass
 class RawTables:
-    """The four raw tables as DataFrames with their stored columns only."""
+    """The four raw tables as DataFrames with their stored columns only.
 
-    products: DataFrame
-    carts: DataFrame
-    cart_items: DataFrame
-    users: DataFrame
+    Built from DataFrames, or from a store, in which case each table is opened
+    on first use.
+    """
+
+    _TABLES = {"products": (PRODUCTS, schemas.RAW_PRODUCTS), "carts": (CARTS, schemas.RAW_CARTS),
+               "cart_items": (CART_ITEMS, schemas.RAW_CART_ITEMS), "users": (USERS, schemas.RAW_USERS)}
+
+    def __init__(self, products=None, carts=None, cart_items=None, users=None, warehouse=None):
+        self._frames = {"products": products, "carts": carts, "cart_items": cart_items, "users": users}
+        self._warehouse = warehouse
 
     @classmethod
     def from_warehouse(cls, wh: Warehouse) -> RawTables:
-        def table(name, columns):
-            df = wh.read(name)
-            if df is None:
-                raise LookupError(f"raw table {name} has not been loaded in {wh.root}")
-            return df.select(*columns)
-
-        return cls(
-            products=table(PRODUCTS, schemas.RAW_PRODUCTS),
-            carts=table(CARTS, schemas.RAW_CARTS),
-            cart_items=table(CART_ITEMS, schemas.RAW_CART_ITEMS),
-            users=table(USERS, schemas.RAW_USERS),
-        )
+        missing = [name for name, _ in cls._TABLES.values() if not wh.exists(name)]
+        if missing:
+            raise LookupError(f"raw tables {missing} have not been loaded in {wh.root}")
+        return cls(warehouse=wh)
+
+    def _table(self, field: str) -> DataFrame:
+        if self._frames[field] is None:
+            name, columns = self._TABLES[field]
+            self._frames[field] = self._warehouse.read(name).select(*columns)
+        return self._frames[field]
+
+    products = property(lambda self: self._table("products"))
+    carts = property(lambda self: self._table("carts"))
+    cart_items = property(lambda self: self._table("cart_items"))
+    users = property(lambda self: self._table("users"))
 
 
 # -- jobs --------------------------------------------------------------------------
