@@ -195,6 +195,7 @@ def build_marts(spark, folder):
 
 
 def run_data_tests(spark, folder):
+    """The 39 data tests on a fresh run over the stored models (lazy)."""
     return data_tests.run_data_tests(_models(spark, folder))
 
 

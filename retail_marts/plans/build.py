@@ -46,17 +46,50 @@ def views(raw: RawTables, as_written: bool = False) -> dict[str, DataFrame]:
     return out
 
 
-def all_models(raw: RawTables, as_written: bool = False) -> dict[str, DataFrame]:
+class ModelPlans(Mapping):
+    """All 14 models as lazy DataFrames over the raw tables, nothing stored.
+
+    Each model is planned the first time it is asked for, together with the
+    models it reads, so asking for one mart does not plan the other thirteen.
+    """
+
+    def __init__(self, raw: RawTables, as_written: bool = False):
+        self._raw, self._as_written, self._planned = raw, as_written, {}
+        w = as_written
+        self._builders = {
+            "stg_products": lambda: M.stg_products(raw.products),
+            "stg_users": lambda: M.stg_users(raw.users, w),
+            "stg_carts": lambda: M.stg_carts(raw.carts),
+            "stg_cart_items": lambda: M.stg_cart_items(raw.cart_items),
+            "int_cart_items_enriched": lambda: M.int_cart_items_enriched(
+                self["stg_cart_items"], self["stg_products"], self["stg_carts"], self["stg_users"], w),
+            "int_product_sales_summary": lambda: M.int_product_sales_summary(
+                self["stg_products"], self["stg_cart_items"], w),
+            "int_user_cart_summary": lambda: M.int_user_cart_summary(self["stg_users"], self["stg_carts"], w),
+            "dim_products": lambda: M.dim_products(self["stg_products"]),
+            "dim_users": lambda: M.dim_users(self["stg_users"]),
+            "fct_sales": lambda: M.fct_sales(self["int_cart_items_enriched"]),
+            "mart_product_performance": lambda: M.mart_product_performance(self["int_product_sales_summary"], w),
+            "mart_customer_performance": lambda: M.mart_customer_performance(self["int_user_cart_summary"], w),
+            "mart_category_performance": lambda: M.mart_category_performance(self["fct_sales"], w),
+            "mart_inventory_risk": lambda: M.mart_inventory_risk(self["mart_product_performance"]),
+        }
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._planned:
+            self._planned[name] = self._builders[name]()
+        return self._planned[name]
+
+    def __iter__(self):
+        return iter(STAGING + INTERMEDIATE + MARTS)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def all_models(raw: RawTables, as_written: bool = False) -> ModelPlans:
     """All 14 models as lazy DataFrames, nothing stored."""
-    out = views(raw, as_written)
-    out["dim_products"] = M.dim_products(out["stg_products"])
-    out["dim_users"] = M.dim_users(out["stg_users"])
-    out["fct_sales"] = M.fct_sales(out["int_cart_items_enriched"])
-    out["mart_product_performance"] = M.mart_product_performance(out["int_product_sales_summary"], as_written)
-    out["mart_customer_performance"] = M.mart_customer_performance(out["int_user_cart_summary"], as_written)
-    out["mart_category_performance"] = M.mart_category_performance(out["fct_sales"], as_written)
-    out["mart_inventory_risk"] = M.mart_inventory_risk(out["mart_product_performance"])
-    return out
+    return ModelPlans(raw, as_written)
 
 
 def mart_table(name: str) -> str:

@@ -7,6 +7,9 @@ shared scans and exchanges between tests of the same model.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +80,11 @@ def check_relationship(models: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def run_data_tests(models: dict[str, DataFrame]) -> DataFrame:
-    """All 39 tests: model, column_name, test, failures, status (pass or fail)."""
+def run_data_tests(models) -> DataFrame:
+    """All 39 tests: model, column_name, test, failures, status (pass or fail).
+
+    Lazy: the tests run when the result is computed.
+    """
     def tagged(df: DataFrame, test: str) -> DataFrame:
         return df.select(
             "model", "column_name", F.lit(test).alias("test"), "failures",
@@ -90,3 +96,23 @@ def run_data_tests(models: dict[str, DataFrame]) -> DataFrame:
         .unionByName(tagged(check_unique(models), "unique"))
         .unionByName(tagged(check_relationship(models), "relationships"))
     )
+
+
+# Views read by several tests: computed once while the tests run.
+SHARED_VIEWS = ["int_cart_items_enriched"]
+
+
+@contextmanager
+def shared_views_kept(models):
+    """Yield ``models`` with the views that several tests read kept for the run.
+
+    The enriched line view joins four tables and six tests read it; keeping it
+    (memory, spilling to disk) computes those joins once instead of four times.
+    """
+    kept = {name: models[name].persist(StorageLevel.MEMORY_AND_DISK) for name in SHARED_VIEWS}
+    merged = {name: (kept[name] if name in kept else models[name]) for name in models}
+    try:
+        yield merged
+    finally:
+        for df in kept.values():
+            df.unpersist()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.plans.build import layer_row_counts, publish_marts, stored_models
-from retail_marts.plans.data_tests import run_data_tests
+from retail_marts.plans.data_tests import run_data_tests, shared_views_kept
 from retail_marts.plans.ingest import RawTables, ingest_all
 from retail_marts.sources.audit import AuditLog
 from retail_marts.sources.feeds import Feeds
@@ -43,7 +43,8 @@ def refresh_all(wh: Warehouse, feeds: Feeds, raise_on_failure: bool = True) -> R
     audit = AuditLog(wh)
     raw = ingest_all(wh, feeds, audit)
     models = publish_marts(wh, raw)
-    wh.replace(REPORT_TABLE, run_data_tests(models))
+    with shared_views_kept(models) as tested:
+        wh.replace(REPORT_TABLE, run_data_tests(tested))
     report = wh.read(REPORT_TABLE)
     failed = report.where(F.col("status") == "fail").count()
     wh.commit({}, note=f"refresh {'failed' if failed else 'passed'}: {failed} failing data tests")
