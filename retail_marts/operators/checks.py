@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from retail_marts import schemas
 from retail_marts.functions import columns as C
 
-VIOLATION_COLUMNS = ["feed", "unit_id", "seq", "record_id", "rule"]
-
 
 def _rules(*pairs: tuple[str, Column]) -> Column:
     """Array of the names of the rules whose condition is true (NULL conditions pass)."""

@@ -30,8 +30,6 @@ from retail_marts.functions import columns as C
 # many rows.
 LINE_NUMBER_BROADCAST_LIMIT = 100_000
 
-RISK_LEVELS = ("high_risk", "medium_risk", "low_risk")
-
 
 # -- staging -------------------------------------------------------------------
 
@@ -107,10 +105,14 @@ def int_cart_items_enriched(
         enriched = with_product.join(
             by_line, with_product["line_number"] == by_line["buyer_id"], "left")
     else:
+        # The buyer is attached to each cart first, then carts to lines on the
+        # unique cart id. Both joins are left outer, so the result is the same as
+        # joining line, cart and user in turn, but a customer who owns many carts
+        # skews only the smaller cart-to-user join, never the line join.
         cart_users = carts.select("cart_id", F.col("user_id").alias("cart_user_id"))
-        with_cart = with_product.join(cart_users, "cart_id", "left")
-        enriched = with_cart.join(
-            user_attrs, with_cart["cart_user_id"] == user_attrs["buyer_id"], "left")
+        buyers = cart_users.join(user_attrs, cart_users["cart_user_id"] == user_attrs["buyer_id"], "left")
+        enriched = with_product.join(
+            buyers.select("cart_id", "buyer_id", "address_city", "address_country"), "cart_id", "left")
     return enriched.select(
         "cart_id", "line_number", F.col("buyer_id").alias("user_id"), "product_id",
         "product_title", "brand", "price", "quantity", "item_total", "discount_percentage",
@@ -119,7 +121,7 @@ def int_cart_items_enriched(
     )
 
 
-def _line_measures(*group):
+def _line_measures():
     return [
         F.sum("quantity").alias("total_quantity_sold"),
         F.sum("total").alias("gross_revenue"),
