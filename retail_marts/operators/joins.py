@@ -1,0 +1,32 @@
+"""Size checks for choosing a join order.
+
+Spark estimates a scan's size from its files; these helpers read that estimate
+and the session's broadcast threshold, so a plan can take the all-broadcast
+order only when the tables to broadcast are proven small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df`` in bytes (from file sizes for stored tables)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_threshold(df: DataFrame) -> int:
+    """The session's broadcast threshold in bytes; 0 when broadcasting is switched off."""
+    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    text = str(value).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            return max(int(text[: -len(suffix)]) * units[suffix], 0)
+    return max(int(text), 0)
+
+
+def all_fit_broadcast(*frames: DataFrame) -> bool:
+    """True when every frame's estimated size is under the broadcast threshold."""
+    limit = broadcast_threshold(frames[0])
+    return limit > 0 and all(estimated_bytes(df) <= limit for df in frames)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions import columns as C
+from retail_marts.operators.joins import all_fit_broadcast
 
 # Largest line number for which the line-number user join may broadcast the
 # matching users: user ids are unique, so the broadcast side holds at most this
@@ -105,14 +106,22 @@ def int_cart_items_enriched(
         enriched = with_product.join(
             by_line, with_product["line_number"] == by_line["buyer_id"], "left")
     else:
-        # The buyer is attached to each cart first, then carts to lines on the
-        # unique cart id. Both joins are left outer, so the result is the same as
-        # joining line, cart and user in turn, but a customer who owns many carts
-        # skews only the smaller cart-to-user join, never the line join.
         cart_users = carts.select("cart_id", F.col("user_id").alias("cart_user_id"))
-        buyers = cart_users.join(user_attrs, cart_users["cart_user_id"] == user_attrs["buyer_id"], "left")
-        enriched = with_product.join(
-            buyers.select("cart_id", "buyer_id", "address_city", "address_country"), "cart_id", "left")
+        if all_fit_broadcast(cart_users, user_attrs):
+            # Both are small enough to broadcast: line, cart and user in turn,
+            # all broadcast hash joins, so the lines are never shuffled.
+            with_cart = with_product.join(cart_users, "cart_id", "left")
+            enriched = with_cart.join(
+                user_attrs, with_cart["cart_user_id"] == user_attrs["buyer_id"], "left")
+        else:
+            # The buyer is attached to each cart first, then carts to lines on the
+            # unique cart id. Both joins are left outer, so the result is the same,
+            # but a customer who owns many carts skews only the smaller
+            # cart-to-user join, never the line join.
+            buyers = cart_users.join(
+                user_attrs, cart_users["cart_user_id"] == user_attrs["buyer_id"], "left")
+            enriched = with_product.join(
+                buyers.select("cart_id", "buyer_id", "address_city", "address_country"), "cart_id", "left")
     return enriched.select(
         "cart_id", "line_number", F.col("buyer_id").alias("user_id"), "product_id",
         "product_title", "brand", "price", "quantity", "item_total", "discount_percentage",
