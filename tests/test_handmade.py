@@ -119,3 +119,12 @@ def test_layer_row_counts(built):
     assert counts["raw_products"] == 5 and counts["raw_carts"] == 4 and counts["raw_cart_items"] == 6
     assert counts["fct_sales"] == 6 and counts["mart_category_performance"] == 3
     assert len(counts) == 18
+
+
+def test_failing_tests_mark_the_run_failed_after_publishing(spark, store):
+    from retail_marts.plans.refresh import REPORT_TABLE, RefreshFailed
+
+    with pytest.raises(RefreshFailed):
+        refresh_all(store, handmade.feeds(spark))
+    assert store.read(build.mart_table("fct_sales")).count() == 6
+    assert store.read(REPORT_TABLE).where("status = 'fail'").count() == 2
