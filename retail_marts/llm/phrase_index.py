@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.llm.tables import ordered_id, stored
+from retail_marts.llm.tables import fresh_name, ordered_id, stored
 
 WINDOW = 10  # words of a test item that count as a copied passage
 SEEKS = 2  # rarest terms whose postings are intersected before texts are compared
@@ -140,3 +140,12 @@ def find_test_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     return rows.join(marks, ["doc", "tag"]).select(
         "doc_id", "tag", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated")
     )
+
+
+def drop_test_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """The rows, with all their columns, whose text holds no passage of a test item."""
+    phrases = stored(item_windows(items, window=window), "phrases")
+    index = build_index(docs, phrase_terms(phrases), id_col, text_col)
+    doc, tag = fresh_name(docs, "doc"), fresh_name(docs, "tag")
+    found = stored(phrase_matches(docs, index, phrases, id_col, text_col).select(F.col("doc").alias(doc), F.col("tag").alias(tag)).distinct(), "contaminated")
+    return docs.join(found, (ordered_id(id_col) == F.col(doc)) & (F.hash(F.col(text_col)) == F.col(tag)), "left_anti")

@@ -198,3 +198,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     found = stored(linked.join(smallest, "component").select("print", "component_id"), "groups")
     return prints.join(found, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, that have the smallest id of their near-duplicate group.
+
+    Of rows that share an id one stays. Rows without an id all stay, as nothing tells them apart.
+    """
+    groups = stored(near_duplicates(docs, id_col, text_col).where("doc_id is not null"), "groups")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    kept = docs.join(copies, id_col, "left_anti")
+    repeated = groups.groupBy(F.col("doc_id").alias(id_col)).count().where("count > 1").select(id_col)
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, id_col, "left_anti").unionByName(kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col]))

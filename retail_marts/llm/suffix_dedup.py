@@ -24,6 +24,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -283,7 +284,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop every byte that a string of 100 bytes found earlier in the corpus covers.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``tag`` (16 bits of the text's hash),
+    Returns one row per row of ``docs``: ``row`` (a struct of its columns but for the text),
     ``n_bytes``, ``kept`` (binary: the remaining bytes) and ``n_spans`` (maximal removed stretches).
 
     A null text is empty; texts under 100 bytes are kept whole. A null id counts as larger
@@ -291,17 +292,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     its result; rows that share an id but not the text are ordered by position alone.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    texts = docs.select(F.col(id_col).alias("doc_id"), ordered_id(id_col).alias("doc"), text.alias("text"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row")
+    texts = docs.select(row, ordered_id(id_col).alias("doc"), text.alias("text"))
     texts = texts.withColumn("tag", F.crc32("text") % 65536)
 
-    def with_runs(runs: DataFrame, how: str) -> DataFrame:
+    def with_runs(runs: DataFrame, how: str, *columns: str) -> DataFrame:
         by_text = runs.groupBy("doc", (F.col("at") % 65536).alias("tag")).agg(F.collect_list("at").alias("runs"))
-        return texts.join(by_text, ["doc", "tag"], how)
+        return texts.select("doc", "tag", "text", *columns).join(by_text, ["doc", "tag"], how)
 
     rounds = [_sorted_runs(texts.select("doc", "tag", "text").mapInArrow(_first_round, _ROWS))]
     for step in (STEP, 1):
         open_runs = with_runs(rounds[-1].where("open"), "inner")
-        rounds.append(_sorted_runs(open_runs.select("doc", "tag", "text", "runs").mapInArrow(_refined(step), _ROWS)))
+        rounds.append(_sorted_runs(open_runs.mapInArrow(_refined(step), _ROWS)))
     repeated = reduce(DataFrame.unionAll, (r.where("not open") for r in rounds))
-    found = with_runs(repeated, "left").select("doc_id", "tag", F.octet_length("text").cast("long").alias("n_bytes"), "text", "runs")
-    return found.mapInArrow(_without_spans, "doc_id long, tag long, n_bytes long, kept binary, n_spans long")
+    found = with_runs(repeated, "left", "row").select("row", F.octet_length("text").cast("long").alias("n_bytes"), "text", "runs")
+    result = found.select("row", "n_bytes").schema.add("kept", "binary").add("n_spans", "long")
+    return found.mapInArrow(_without_spans, result)
+
+
+@F.pandas_udf("string")
+def _readable(data: pd.Series) -> pd.Series:
+    return data.map(lambda b: bytes(b).decode("utf-8", "ignore"))
+
+
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the repeated strings cut from its texts and all other columns as they were.
+
+    A character of which only some bytes are left goes too. A null text becomes empty.
+    """
+    left = remove_repeats(docs, id_col, text_col)
+    return left.select(*(_readable("kept").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
