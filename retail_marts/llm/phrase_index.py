@@ -60,7 +60,8 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
 
     ``tag`` is the text's hash in 32 bits; it tells apart rows that share an id.
     """
-    wanted = terms.select("term").unionAll(terms.sparkSession.range(1).select(F.lit(_EDGE).alias("term"))).distinct()
+    edge = terms.sparkSession.range(1).select(F.lit(_EDGE).alias("term"))
+    wanted = stored(terms.select("term").unionAll(edge).distinct().coalesce(1), "terms")  # stored, so Spark knows its size
     lowered = docs.select(ordered_id(id_col).alias("doc"), F.hash(F.col(text_col)).alias("tag"), F.lower(text_col).alias("text"))
     places = lowered.select("doc", "tag", F.posexplode(_words(F.col("text"))).alias("pos", "term"))
     return stored(places.join(wanted, "term").select("doc", "tag", "term", "pos"), "postings")
@@ -72,7 +73,7 @@ def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, id_col
     Columns ``doc``, ``tag`` and ``found``: an array of (at, size, phrase_id), ``at`` being the
     phrase's first word counted from 1.
     """
-    seeks = _rarest_terms(index, phrases)
+    seeks = stored(_rarest_terms(index, phrases).coalesce(1), "seeks")
     starts = index.join(seeks, "term").select(
         "doc", "tag", "phrase_id", "size", "needed", "rank", (F.col("pos") - F.col("offset")).alias("at")
     )

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm import capture_index, domain_lm, grid_join, phrase_index, piece_tokenizer, pu_quality, simhash_dedup, snapshot_collapse, suffix_dedup, toxicity
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+def _held_out() -> Column:
+    """A fifth of all ids, by hash: nothing is learned from their labels."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,7 +21,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def labelled_texts(spark: SparkSession, folder: str, label: str) -> DataFrame:
     """Texts with a label to learn from; a fifth of all ids, by hash, is held out."""
-    labels = _table(spark, folder, "labels").where(~HELD_OUT & F.col(label).isNotNull()).select("doc_id", label)
+    labels = _table(spark, folder, "labels").where(~_held_out() & F.col(label).isNotNull()).select("doc_id", label)
     return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", label)
 
 
@@ -26,7 +29,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; those from 0.5 are predicted toxic."""
     lexicon = toxicity.learn_lexicon(labelled_texts(spark, folder, "toxic"))
     scored = toxicity.score_toxicity(_table(spark, folder, "documents"), lexicon)
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +74,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     The share of good texts is estimated from the labels that are not held out.
     """
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").where(~HELD_OUT & F.col("quality").isNotNull()).select("doc_id", "quality")
+    labels = _table(spark, folder, "labels").where(~_held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
     prior = labels.agg(F.avg("quality")).first()[0] or 0.0
     trusted = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
     model = pu_quality.fit(documents.join(trusted, "doc_id", "left"), prior)
     scored = pu_quality.score_quality(documents, model)
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from retail_marts.llm.tables import batches_of, ordered_id, partitions, stored
 
@@ -310,7 +311,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return found.mapInArrow(_without_spans, result)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _readable(data: pd.Series) -> pd.Series:
     return data.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
