@@ -38,11 +38,12 @@ def record_rank(unit: Column, seq: Column, fetched_at: Column, content: list[str
     """Total order of records: load unit, position, fetch time, then a hash of the content.
 
     The last two only break ties between records that share unit and position,
-    so the chosen record never depends on arrival order or partitioning.
+    so the chosen record never depends on arrival order or partitioning. Hashing
+    skips NULLs, so which columns are NULL is hashed as well.
     """
     return F.struct(
         unit.alias("unit"), seq.alias("seq"), fetched_at.alias("fetched_at"),
-        F.xxhash64(*content).alias("doc_hash"),
+        F.xxhash64(*content, *(F.col(c).isNull() for c in content)).alias("doc_hash"),
     )
 
 

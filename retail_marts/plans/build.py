@@ -164,20 +164,8 @@ def _count(df: DataFrame, layer: str, name: str, name_column: str) -> DataFrame:
 
 
 def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
-    """14 rows: layer, model, rows.
-
-    Each intermediate view has exactly the rows of the mart that projects it
-    one to one, so its count is taken from that stored mart.
-    """
-    same_rows = {
-        "int_cart_items_enriched": "fct_sales",
-        "int_product_sales_summary": "mart_product_performance",
-        "int_user_cart_summary": "mart_customer_performance",
-    }
-    frames = [
-        _count(models[same_rows.get(name, name)], LAYERS[name], name, "model")
-        for name in STAGING + INTERMEDIATE + MARTS
-    ]
+    """14 rows: layer, model, rows, each counted on the model itself."""
+    frames = [_count(models[name], LAYERS[name], name, "model") for name in STAGING + INTERMEDIATE + MARTS]
     return union_all(frames)
 
 

@@ -29,7 +29,7 @@ from retail_marts.operators.flatten import (
 )
 from retail_marts.operators.upsert import FIRST, RANK, upsert
 from retail_marts.sources.audit import AuditLog, attempts, utc_now
-from retail_marts.sources.feeds import Feeds, spread
+from retail_marts.sources.feeds import Feeds
 from retail_marts.sources.snapshots import write_envelope, write_snapshot
 from retail_marts.sources.warehouse import Warehouse
 
@@ -167,15 +167,32 @@ def kept(df: DataFrame):
         df.unpersist()
 
 
-def ingest_products(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = None) -> None:
-    """Upsert accepted product loads into ``raw_products``; keep first-seen load time."""
-    with spread(feed) as feed:
-        _ingest_products(wh, feed, audit)
+@contextmanager
+def errors_logged(audit: AuditLog | None, started, source: str, *tables: str):
+    """Log a FAILED attempt for each table when the load raises an error, then raise it again."""
+    try:
+        yield
+    except Exception as exc:
+        if audit is not None:
+            audit.append_error(source, tables, started, exc)
+        raise
+
+
+def _replaces_snapshot(wh: Warehouse, name: str, latest: int) -> bool:
+    """Whether load ``latest`` (a load id, or a time in microseconds) is at least as new as that of the snapshot."""
+    stored = wh.read(f"{name}_load")
+    return stored is None or stored.first()["latest"] <= latest
+
 
+def _snapshot_load(wh: Warehouse, name: str, latest: int) -> dict:
+    return wh.stage(f"{name}_load", wh.spark.range(1).select(F.lit(latest).cast("long").alias("latest")))
 
-def _ingest_products(wh: Warehouse, feed: DataFrame, audit: AuditLog | None) -> None:
+
+def ingest_products(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = None) -> None:
+    """Upsert accepted product loads into ``raw_products``; keep first-seen load time."""
     started = utc_now()
-    with kept(load_summary(feed, "load_id", checks.product_rules())) as summary:
+    with errors_logged(audit, started, schemas.PRODUCTS_SOURCE, schemas.RAW_PRODUCTS_TABLE), kept(
+            load_summary(feed, "load_id", checks.product_rules())) as summary:
         _apply_products(wh, feed, summary, audit, started)
 
 
@@ -187,7 +204,8 @@ def _apply_products(wh, feed, summary, audit, started) -> None:
         merged = upsert(wh.read(PRODUCTS), product_rows(accepted), ["product_id"],
                         keep_first={"ingested_at": FIRST})
         staged.update(wh.stage(PRODUCTS, merged))
-    if latest is not None:
+    if latest is not None and _replaces_snapshot(wh, PRODUCT_SNAPSHOT, latest):
+        staged.update(_snapshot_load(wh, PRODUCT_SNAPSHOT, latest))
         snapshot = accepted.where(F.col("load_id") == latest).drop("load_id", "seq", "fetched_at")
         staged.update(write_snapshot(wh, PRODUCT_SNAPSHOT, snapshot))
     wh.commit(staged, note="ingest products")
@@ -197,14 +215,11 @@ def _apply_products(wh, feed, summary, audit, started) -> None:
 
 def ingest_carts(wh: Warehouse, feed: DataFrame, audit: AuditLog | None = None) -> None:
     """Upsert accepted cart loads into ``raw_carts`` and ``raw_cart_items`` together."""
-    with spread(feed) as feed:
-        _ingest_carts(wh, feed, audit)
-
-
-def _ingest_carts(wh: Warehouse, feed: DataFrame, audit: AuditLog | None) -> None:
     started = utc_now()
     n_lines = F.coalesce(F.sum(F.size(F.coalesce("products", F.array()))), F.lit(0)).alias("lines")
-    with kept(load_summary(feed, "load_id", checks.cart_rules(), extra=[n_lines])) as summary:
+    tables = schemas.RAW_CARTS_TABLE, schemas.RAW_CART_ITEMS_TABLE
+    with errors_logged(audit, started, schemas.CARTS_SOURCE, *tables), kept(
+            load_summary(feed, "load_id", checks.cart_rules(), extra=[n_lines])) as summary:
         _apply_carts(wh, feed, summary, audit, started)
 
 
@@ -218,7 +233,8 @@ def _apply_carts(wh, feed, summary, audit, started) -> None:
             CART_ITEMS,
             upsert(wh.read(CART_ITEMS), cart_line_rows(accepted), ["cart_id", "line_number"]),
         ))
-    if latest is not None:
+    if latest is not None and _replaces_snapshot(wh, CART_SNAPSHOT, latest):
+        staged.update(_snapshot_load(wh, CART_SNAPSHOT, latest))
         newest = accepted.where(F.col("load_id") == latest)
         staged.update(write_snapshot(wh, CART_SNAPSHOT, newest.drop("load_id", "seq", "fetched_at")))
         staged.update(write_snapshot(wh, CART_LINE_SNAPSHOT, explode_cart_items(newest).drop("load_id", "seq")))
@@ -262,25 +278,24 @@ def envelope_decisions(users: DataFrame, manifests: DataFrame) -> DataFrame:
 def ingest_users(wh: Warehouse, users: DataFrame, manifests: DataFrame,
                  audit: AuditLog | None = None) -> None:
     """Load accepted customer envelopes into ``raw_users``; passwords never reach storage."""
-    with spread(users) as users:
-        _ingest_users(wh, users, manifests, audit)
-
-
-def _ingest_users(wh: Warehouse, users: DataFrame, manifests: DataFrame, audit: AuditLog | None) -> None:
     started = utc_now()
-    with kept(envelope_decisions(users, manifests)) as decisions:
+    users = users.drop("password")  # before anything else, so no shuffle file holds one either
+    with errors_logged(audit, started, schemas.USERS_SOURCE, schemas.RAW_USERS_TABLE), kept(
+            envelope_decisions(users, manifests)) as decisions:
         _apply_users(wh, users, decisions, audit, started)
 
 
 def _apply_users(wh, users, decisions, audit, started) -> None:
     accepted_envelopes = decisions.where(F.col("error_message").isNull()).select("envelope_id", "extracted_at")
-    latest = accepted_envelopes.orderBy(F.desc("extracted_at"), F.desc("envelope_id")).limit(1).collect()
+    latest = accepted_envelopes.orderBy(F.desc("extracted_at"), F.desc("envelope_id")).limit(1)
+    latest = latest.withColumn("micros", F.unix_micros("extracted_at")).collect()
     staged = {}
     if latest or not wh.exists(USERS):
         rows = user_rows(users, accepted_envelopes)
         staged.update(wh.stage(USERS, upsert(wh.read(USERS), rows, ["user_id"])))
-    if latest:
-        newest = latest[0]
+    newest = latest[0] if latest else None
+    if newest and _replaces_snapshot(wh, USER_SNAPSHOT, newest["micros"]):
+        staged.update(_snapshot_load(wh, USER_SNAPSHOT, newest["micros"]))
         records = users.where(F.col("envelope_id") == newest["envelope_id"])
         staged.update(write_envelope(wh, USER_SNAPSHOT, records, schemas.USERS_SOURCE, newest["extracted_at"]))
     wh.commit(staged, note="ingest users")

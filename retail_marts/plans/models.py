@@ -24,12 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions import columns as C
-from retail_marts.operators.joins import all_fit_broadcast
-
-# Largest line number for which the line-number user join may broadcast the
-# matching users: user ids are unique, so the broadcast side holds at most this
-# many rows.
-LINE_NUMBER_BROADCAST_LIMIT = 100_000
 
 
 # -- staging -------------------------------------------------------------------
@@ -69,21 +63,6 @@ def stg_cart_items(raw_cart_items: DataFrame) -> DataFrame:
 
 # -- intermediate ------------------------------------------------------------------
 
-def _users_by_line_number(items: DataFrame, users: DataFrame) -> DataFrame:
-    """Users whose id can equal a line number, with the broadcast size bounded.
-
-    Only users with ``user_id <= max(line_number)`` can match. Ids are unique,
-    so that side holds at most ``max(line_number)`` rows and is broadcast when
-    the bound is small; otherwise the join stays a shuffle join and adaptive
-    execution splits the skewed low line numbers.
-    """
-    max_line = items.agg(F.max("line_number")).first()[0] or 0
-    candidates = users.where(F.col("user_id") <= F.lit(max_line))
-    if max_line <= LINE_NUMBER_BROADCAST_LIMIT:
-        return F.broadcast(candidates)
-    return candidates
-
-
 def int_cart_items_enriched(
     items: DataFrame, products: DataFrame, carts: DataFrame, users: DataFrame,
     as_written: bool = False,
@@ -101,27 +80,17 @@ def int_cart_items_enriched(
     with_product = lines.join(product_attrs, "product_id", "left")
     if as_written:
         # The original joins users on the line's position; the cart is not used.
-        by_line = _users_by_line_number(items, users).select(
-            F.col("user_id").alias("buyer_id"), "address_city", "address_country")
         enriched = with_product.join(
-            by_line, with_product["line_number"] == by_line["buyer_id"], "left")
+            user_attrs, with_product["line_number"] == user_attrs["buyer_id"], "left")
     else:
+        # The buyer is attached to each cart first, then carts to lines on the
+        # unique cart id, so a customer who owns many carts skews only the
+        # smaller cart-to-user join, never the line join.
         cart_users = carts.select("cart_id", F.col("user_id").alias("cart_user_id"))
-        if all_fit_broadcast(cart_users, user_attrs):
-            # Both are small enough to broadcast: line, cart and user in turn,
-            # all broadcast hash joins, so the lines are never shuffled.
-            with_cart = with_product.join(cart_users, "cart_id", "left")
-            enriched = with_cart.join(
-                user_attrs, with_cart["cart_user_id"] == user_attrs["buyer_id"], "left")
-        else:
-            # The buyer is attached to each cart first, then carts to lines on the
-            # unique cart id. Both joins are left outer, so the result is the same,
-            # but a customer who owns many carts skews only the smaller
-            # cart-to-user join, never the line join.
-            buyers = cart_users.join(
-                user_attrs, cart_users["cart_user_id"] == user_attrs["buyer_id"], "left")
-            enriched = with_product.join(
-                buyers.select("cart_id", "buyer_id", "address_city", "address_country"), "cart_id", "left")
+        buyers = cart_users.join(
+            user_attrs, cart_users["cart_user_id"] == user_attrs["buyer_id"], "left")
+        enriched = with_product.join(
+            buyers.select("cart_id", "buyer_id", "address_city", "address_country"), "cart_id", "left")
     return enriched.select(
         "cart_id", "line_number", F.col("buyer_id").alias("user_id"), "product_id",
         "product_title", "brand", "price", "quantity", "item_total", "discount_percentage",

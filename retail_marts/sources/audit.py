@@ -25,6 +25,8 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("error_message", T.StringType()),
 ])
 
+_ATTEMPT = "source_name string, target_table string, load_key long, status string, rows_loaded int, error_message string"
+
 _log = logging.getLogger(__name__)
 
 
@@ -60,6 +62,11 @@ class AuditLog:
         except Exception as exc:  # logging must never fail the load it describes
             _log.warning("could not write audit rows: %s", exc)
 
+    def append_error(self, source_name: str, target_tables: tuple[str, ...], started_at: datetime, error: Exception) -> None:
+        """Append a FAILED attempt per table for a load that raised ``error``; no load key is known."""
+        rows = [(source_name, table, None, "FAILED", 0, f"{type(error).__name__}: {error}"[:1000]) for table in target_tables]
+        self.append(self.warehouse.spark.createDataFrame(rows, _ATTEMPT), started_at)
+
 
 def attempts(
     units: DataFrame, source_name: str, target_table: str, count_col: str = "rows"

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts import schemas
@@ -34,25 +32,3 @@ class Feeds:
             users=read_feed(spark, folder, "user_feed"),
             manifests=read_feed(spark, folder, "user_manifests"),
         )
-
-
-@contextmanager
-def spread(df: DataFrame):
-    """Yield ``df`` ready for several passes by one job.
-
-    A landed table that arrives as fewer scan partitions than the cluster has
-    cores (a single small file, say) would run every narrow step of the job in
-    one task. Such an input is dealt round-robin over the cores once and kept
-    for the job's passes. A large input already scans as many partitions and is
-    yielded unchanged, so no extra shuffle or cache is added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        yield df
-        return
-    spread_df = df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield spread_df
-    finally:
-        spread_df.unpersist()

@@ -71,14 +71,14 @@ def test_resumed_refresh_equals_one_uninterrupted_refresh(spark, store):
         assert a == b, name
 
 
-def test_both_buyer_join_orders_give_the_same_fact(spark):
+def test_fact_is_the_same_with_and_without_broadcasts(spark):
     raw = jobs._raw(spark, folder("sf0.01"))
-    broadcast_order = sorted(map(repr, build.all_models(raw)["fct_sales"].collect()))
+    broadcast = sorted(map(repr, build.all_models(raw)["fct_sales"].collect()))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = build.all_models(raw)["fct_sales"]
         assert "BroadcastHashJoin" not in plan_text(plan)
-        cart_first_order = sorted(map(repr, plan.collect()))
+        shuffled = sorted(map(repr, plan.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert cart_first_order == broadcast_order
+    assert shuffled == broadcast
