@@ -96,12 +96,22 @@ def _pair_counts(vocabulary: Vocabulary):
     return run
 
 
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of each token after each other, mixed with that of the token alone."""
-    single = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * SIZE)
-    after = counts.sum(axis=1, keepdims=True)
-    mix = MIX * (after > 0)
-    return np.log(mix * counts / np.maximum(after, 1) + (1 - mix) * single)
+def _gains(counts: np.ndarray, rows: int = 128) -> np.ndarray:
+    """How much likelier each token is after each other under the target than under the background.
+
+    ``counts`` holds the background's pairs and the target's. Each probability mixes that of
+    the pair with that of the token alone. A few rows are worked out at a time, to save memory.
+    """
+    singles = [(c.sum(axis=0) + 0.5) / (c.sum() + 0.5 * SIZE) for c in counts]
+    gain = np.empty((SIZE, SIZE), dtype=np.float32)
+    for at in range(0, SIZE, rows):
+        losses = []
+        for single, part in zip(singles, counts[:, at : at + rows], strict=True):
+            after = part.sum(axis=1, keepdims=True)
+            mix = MIX * (after > 0)
+            losses.append(np.log(mix * part / np.maximum(after, 1) + (1 - mix) * single))
+        gain[at : at + rows] = losses[1] - losses[0]
+    return gain
 
 
 @dataclass
@@ -120,11 +130,12 @@ def fit(texts: DataFrame) -> DomainModel:
     vocabulary = learn_vocabulary(texts)
     pairs = texts.select("text", F.coalesce("target", F.lit(False)).alias("target"))
     pairs = pairs.mapInArrow(_pair_counts(vocabulary), "pair long, background long, target long")
-    summed = stored(pairs.groupBy("pair").agg(F.sum("background").alias("background"), F.sum("target").alias("target")), "pairs").toPandas()
+    summed = pairs.groupBy("pair").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    summed = stored(summed, "pairs").toArrow()  # at most one row for each pair of tokens
     counts = np.zeros((2, SIZE * SIZE))
-    counts[0, summed["pair"]], counts[1, summed["pair"]] = summed["background"], summed["target"]
-    background, target = (_losses(c.reshape(SIZE, SIZE)) for c in counts)
-    return DomainModel(vocabulary, (target - background).astype(np.float32))
+    for row, name in enumerate(("background", "target")):
+        counts[row, summed["pair"].to_numpy()] = summed[name].to_numpy()
+    return DomainModel(vocabulary, _gains(counts.reshape(2, SIZE, SIZE)))
 
 
 def score_texts(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
