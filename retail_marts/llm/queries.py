@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm import capture_index, domain_lm, grid_join, phrase_index, piece_tokenizer, pu_quality, simhash_dedup, snapshot_collapse, suffix_dedup, toxicity
+from retail_marts.llm.tables import stored
 
 
 def _held_out() -> Column:
@@ -19,10 +20,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def labelled_texts(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Texts with a label to learn from; a fifth of all ids, by hash, is held out."""
-    labels = _table(spark, folder, "labels").where(~_held_out() & F.col(label).isNotNull()).select("doc_id", label)
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", label)
+def labelled_texts(spark: SparkSession, folder: str, label: str, limit: int = toxicity.LABELLED) -> DataFrame:
+    """Up to ``limit`` texts of either label to learn from, chosen by hash among the ids not held out.
+
+    The ids are chosen before the texts are read, so Spark can broadcast them.
+    """
+    labels = _table(spark, folder, "labels").where(~_held_out()).select("doc_id", label)
+    parts = [labels.where(F.col(label) == n).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit) for n in (0, 1)]
+    chosen = stored(parts[0].unionAll(parts[1]).coalesce(1), "chosen")
+    return _table(spark, folder, "documents").select("doc_id", "text").join(chosen, "doc_id").select("text", label)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.llm.tables import stored
+
 # Letters of other scripts, digits and signs that stand in for Latin letters.
 LOOKALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "к": "k", "м": "m", "т": "t", "в": "b", "н": "h",
@@ -119,7 +121,8 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
     or label are ignored. Without toxic rows the lexicon is empty.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null")
-    toxic, clean = (rows.where(F.col("label") == n).select("text").orderBy(F.xxhash64("text")).limit(limit).repartition(8) for n in (1, 0))
+    parts = (rows.where(F.col("label") == n).select("text").orderBy(F.xxhash64("text")).limit(limit).repartition(8) for n in (1, 0))
+    toxic, clean = (stored(part, "labelled") for part in parts)
     contexts = toxic.mapInArrow(_terms_in(None), "term string, n long").groupBy("term").agg(F.count_distinct("n").alias("places"))
     support = {r["term"]: r["places"] for r in contexts.where(F.col("places") >= LEAST_CONTEXTS).orderBy(F.desc("places"), "term").limit(50_000).collect()}
     counted = {}
