@@ -5,6 +5,9 @@ share, is what bad text looks like. With the squared loss, both parts of that ri
 functions of first and second moments of the features, so one pass over the whole corpus
 gathers all that the fit needs, however large the corpus. The part for bad text can't be
 negative; where the estimate falls below zero it is taken as zero.
+
+Texts are read once, to measure them; the fit, the join with the trusted examples and the
+scores use the measures alone, a few numbers for each text.
 """
 
 from __future__ import annotations
@@ -63,15 +66,36 @@ def measures(text: str) -> np.ndarray:
     return total / max(size, 1)
 
 
-def features(text: str) -> np.ndarray:
-    """The measures, each spread over the knots around its value, and a constant."""
-    x = measures(text)
+def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and the ``measures`` of each text, empty for an empty or null text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [measures(text) if (text := t.as_py()) else [] for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "measures"])
+
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, "doc_id long, measures array<double>")
+
+
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    """One row for each text: its measures, each spread over the knots around its value, and a constant.
+
+    The constant is 1, and 0 for an empty text.
+    """
+    filled = np.array([len(m) > 0 for m in batch["measures"]], dtype=bool)
+    x = batch["measures"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(_NAMES))
     at = np.clip(np.searchsorted(KNOTS, x, side="right") - 1, 0, len(KNOTS) - 2)
     part = (x - KNOTS[at]) / (KNOTS[at + 1] - KNOTS[at])
-    spread = np.zeros((len(x), len(KNOTS)))
-    rows = np.arange(len(x))
-    spread[rows, at], spread[rows, at + 1] = 1 - part, part
-    return np.append(spread.ravel(), 1.0 if text else 0.0)
+    spread = np.zeros((*x.shape, len(KNOTS)))
+    np.put_along_axis(spread, at[..., None], (1 - part)[..., None], axis=2)
+    np.put_along_axis(spread, at[..., None] + 1, part[..., None], axis=2)
+    rows = np.zeros((len(filled), len(_NAMES) * len(KNOTS) + 1))
+    rows[filled, :-1] = spread.reshape(len(x), len(_NAMES) * len(KNOTS))
+    # Every measure of an empty text is 0, the first knot.
+    rows[~filled, 0:-1:len(KNOTS)] = 1.0
+    rows[:, -1] = filled
+    return rows
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +103,7 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = len(_NAMES) * len(KNOTS) + 1
     sums = {good: np.zeros((size + 1, size)) for good in (0, 1)}
     for batch in batches:
-        rows = np.array([features(t.as_py() or "") for t in batch["text"]]).reshape(-1, size)
+        rows = _features(batch)
         good = np.asarray(batch["good"]).astype(bool)
         for name, part in ((0, rows), (1, rows[good])):
             sums[name] += np.vstack((part.T @ part, part.sum(axis=0)))
@@ -92,26 +116,26 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class QualityModel:
     weights: np.ndarray
 
-    def score(self, text: str) -> float:
-        return float(np.clip((1 + features(text) @ self.weights) / 2, 0, 1))
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        return np.clip((1 + rows @ self.weights) / 2, 0, 1)
 
 
-def fit(texts: DataFrame, prior: float, ridge: float = 3.0, rounds: int = 30) -> QualityModel:
-    """Minimise the non-negative risk over ``texts`` (text, good boolean: a trusted example).
+def fit(measured: DataFrame, prior: float, ridge: float = 3.0, rounds: int = 30) -> QualityModel:
+    """Minimise the non-negative risk over ``measured`` (measures, good boolean: a trusted example).
 
     ``prior`` is the estimated share of good texts. All rows count as unlabelled text. Without
     any trusted row every text scores 0. ``ridge`` pulls the weights, but for the constant,
     towards zero, the less the more trusted rows there are.
     """
     size = len(_NAMES) * len(KNOTS) + 1
-    sums = texts.select("text", F.coalesce("good", F.lit(False)).cast("int").alias("good")).mapInArrow(_moments, "good long, position long, value double")
+    sums = measured.select("measures", F.coalesce("good", F.lit(False)).cast("int").alias("good")).mapInArrow(_moments, "good long, position long, value double")
     total = np.zeros((2, (size + 1) * size))
     for row in sums.groupBy("good", "position").agg(F.sum("value").alias("value")).toPandas().itertuples():
         total[row.good, row.position] = row.value
     total = total.reshape(2, size + 1, size)
     counts = total[:, -1, -1]
     if not counts[1]:
-        return QualityModel(np.append(np.zeros(size - 1), -1.0))
+        return QualityModel(np.append(np.full(size - 1, -1 / len(_NAMES)), 0.0))
     (u2, u1), (p2, p1) = ((t[:-1] / n, t[-1] / n) for t, n in zip(total, counts, strict=True))
 
     def bad_risk(w: np.ndarray) -> float:
@@ -134,12 +158,11 @@ def fit(texts: DataFrame, prior: float, ridge: float = 3.0, rounds: int = 30) ->
     return QualityModel(w)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score each text from 0 to 1, higher for better: ``doc_id`` and ``score``. Null counts as empty."""
+def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
+    """Score each measured text from 0 to 1, higher for better: ``doc_id`` and ``score``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(t.as_py() or "") for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.score(_features(batch)))], ["doc_id", "score"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, "doc_id long, score double")
+    return measured.select("doc_id", "measures").mapInArrow(run, "doc_id long, score double")

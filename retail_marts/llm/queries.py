@@ -79,12 +79,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
     The share of good texts is estimated from the labels that are not held out.
     """
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    measured = stored(pu_quality.measure_texts(_table(spark, folder, "documents")), "measures")
     labels = _table(spark, folder, "labels").where(~_held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
     prior = labels.agg(F.avg("quality")).first()[0] or 0.0
     trusted = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    model = pu_quality.fit(documents.join(trusted, "doc_id", "left"), prior)
-    scored = pu_quality.score_quality(documents, model)
+    model = pu_quality.fit(measured.join(trusted, "doc_id", "left"), prior)
+    scored = pu_quality.score_quality(measured, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

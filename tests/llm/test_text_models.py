@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_marts.llm import capture_index, domain_lm, piece_tokenizer, pu_quality, snapshot_collapse, toxicity
 
@@ -41,13 +42,26 @@ def test_harmless_phrases_cancel_a_term():
 def test_quality_needs_no_bad_examples(spark):
     junk = lambda: " ".join(f"{w.upper()}!!" for w in rng.choices(COMMON, k=40))
     rows = [(prose(60), n % 2 == 0) for n in range(200)] + [(junk(), None) for _ in range(60)] + [(None, False)]
-    model = pu_quality.fit(spark.createDataFrame(rows, "text string, good boolean"), prior=200 / 260)
-    good, bad = [model.score(prose(60)) for _ in range(20)], [model.score(junk()) for _ in range(20)]
-    assert min(good) > 0.5 > max(bad)
-    docs = spark.createDataFrame([(1, None), (2, ""), (2, prose(50_000))], "doc_id long, text string")
-    assert all(0 <= r.score <= 1 for r in pu_quality.score_quality(docs, model).collect())
-    unknown = pu_quality.fit(spark.createDataFrame([("a", None)], "text string, good boolean"), prior=0.5)
-    assert unknown.score("a b c") == 0
+    texts = spark.createDataFrame([(n, text, n) for n, (text, _) in enumerate(rows)], "doc_id long, text string, measures int")
+    marks = spark.createDataFrame([(n, good) for n, (_, good) in enumerate(rows)], "doc_id long, good boolean")
+    model = pu_quality.fit(pu_quality.measure_texts(texts).join(marks, "doc_id"), prior=200 / 260)
+
+    def scores(*given):
+        docs = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+        found = pu_quality.score_quality(pu_quality.measure_texts(docs), model).orderBy("doc_id").collect()
+        assert [r.doc_id for r in found] == list(range(len(given)))
+        return [r.score for r in found]
+
+    assert min(scores(*(prose(60) for _ in range(20)))) > 0.5 > max(scores(*(junk() for _ in range(20))))
+    odd = scores(None, "", " \n", prose(50_000))
+    assert odd[0] == odd[1] and all(0 <= score <= 1 for score in odd)
+    assert scores() == []
+
+
+def test_quality_without_trusted_texts_is_zero(spark):
+    measured = pu_quality.measure_texts(spark.createDataFrame([(None, "a b c"), (1, None)], "doc_id long, text string"))
+    model = pu_quality.fit(measured.withColumn("good", F.lit(None).cast("boolean")), prior=0.5)
+    assert [r.score for r in pu_quality.score_quality(measured, model).collect()] == pytest.approx([0, 0])
 
 
 def test_domain_scores_prefer_the_target(spark):
