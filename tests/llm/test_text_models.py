@@ -135,4 +135,7 @@ def test_only_the_longest_snapshots_stay(spark):
     assert found == {3: (5, 1), 5: (4, 0), 6: (2, 0), 7: (1, 0), 8: (2, 0)}
     text = snapshot_collapse.maximal_conversations(turns.where("conv_id = 2")).first().rendered
     assert text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
+    odd = spark.createDataFrame([(9, 3, "b", "2"), (9, None, "a", "1"), (9, 3, "b", "2"), (9, 10, None, "3")], "conv_id long, turn long, role string, text string")
+    (row,) = snapshot_collapse.maximal_conversations(odd).collect()
+    assert (row.n_turns, [row.rendered.index(text) for text in "123"]) == (3, sorted(row.rendered.index(text) for text in "123"))
     assert snapshot_collapse.maximal_conversations(turns.limit(0)).count() == 0
