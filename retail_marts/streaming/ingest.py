@@ -17,10 +17,17 @@ whole load, including records already applied. Each micro-batch therefore:
 Because step 3 always derives a key from all of its accepted records, the raw
 tables equal what one batch load over every record would store, whatever the
 arrival order. Progress is kept in the query's checkpoint folder.
+
+Only the end of the input tells that a load is complete, so the audit log gets its rows
+then: one per load and table, with the load's full count. A load that grows or changes its
+outcome in a later run is logged again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +39,9 @@ from retail_marts.plans import ingest
 from retail_marts.sources.audit import AuditLog, attempts, utc_now
 from retail_marts.sources.warehouse import Warehouse
 
-VIOLATING = "_violating"
+VIOLATING, LINES = "_violating", "_lines"
+PRODUCT_LOADS, CART_LOADS, ENVELOPES = "stream/product_loads", "stream/cart_loads", "stream/user_envelopes"
+_BROKEN_RULE = "rejected: a record breaks a raw-table rule"
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,16 +92,40 @@ def _feed_schema_with_flag(name: str) -> T.StructType:
     return T.StructType([*schemas.FEEDS[name].fields, T.StructField(VIOLATING, T.BooleanType())])
 
 
+def _outcomes(history: DataFrame, *counts) -> DataFrame:
+    """Per load: whether it is rejected, its records and what ``counts`` adds."""
+    rejected = F.max(VIOLATING)
+    return history.groupBy("load_id").agg(
+        rejected.alias("rejected"), F.count(F.lit(1)).alias("rows"), *counts,
+        F.when(rejected, F.lit(_BROKEN_RULE)).alias("error_message"))
+
+
+def log_outcomes(wh: Warehouse, started, loads: str, unit: str, source: str, tables: dict[str, str]) -> None:
+    """Append the outcome of every load in state table ``loads`` that the audit log does not hold yet.
+
+    ``tables`` maps each target table to the column that counts its rows.
+    """
+    state = wh.read(loads)
+    if state is None:
+        return
+    units = state.withColumnRenamed(unit, "load_key")
+    audit = AuditLog(wh)
+    logged = audit.read().alias("logged")
+    for table, count_col in tables.items():
+        found = attempts(units, source, table, count_col).alias("found")
+        same = [F.col(f"found.{c}").eqNullSafe(F.col(f"logged.{c}")) for c in ("target_table", "load_key", "status", "rows_loaded")]
+        audit.append(found.join(logged, reduce(and_, same), "left_anti"), started)
+
+
 # -- products ------------------------------------------------------------------
 
 def apply_product_batch(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
     if batch.isEmpty():
         return
-    started = utc_now()
     land(wh, "products", batch.withColumn(VIOLATING, F.size(checks.product_rules()) > 0), epoch_id)
     history = landed(wh, "products", _feed_schema_with_flag("product_feed"))
-    decisions = history.groupBy("load_id").agg(F.max(VIOLATING).alias("rejected"))
-    touched = _changed_units(decisions, wh.read("stream/product_loads"), "load_id").unionByName(
+    decisions = _outcomes(history)
+    touched = _changed_units(decisions, wh.read(PRODUCT_LOADS), "load_id").unionByName(
         batch.select("load_id")).distinct()
     affected = history.join(touched, "load_id", "left_semi").select(F.col("id").alias("product_id")).distinct()
     accepted = history.join(decisions.where(~F.col("rejected")), "load_id", "left_semi")
@@ -100,13 +133,8 @@ def apply_product_batch(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
         ingest.product_rows(accepted).join(affected, "product_id", "left_semi"),
         ["product_id"], keep_first={"ingested_at": FIRST})
     staged = wh.stage(ingest.PRODUCTS, _replace_keys(wh.read(ingest.PRODUCTS), affected, fresh, ["product_id"]))
-    staged.update(wh.stage("stream/product_loads", decisions))
+    staged.update(wh.stage(PRODUCT_LOADS, decisions))
     wh.commit(staged, note=f"stream products batch {epoch_id}")
-    units = batch.groupBy(F.col("load_id").alias("load_key")).agg(F.count(F.lit(1)).alias("rows")).join(
-        decisions.where("rejected").select(F.col("load_id").alias("load_key"),
-                                           F.lit("rejected: a record breaks a raw-table rule").alias("error_message")),
-        "load_key", "left")
-    AuditLog(wh).append(attempts(units, schemas.PRODUCTS_SOURCE, schemas.RAW_PRODUCTS_TABLE), started)
 
 
 # -- carts -----------------------------------------------------------------------
@@ -114,11 +142,11 @@ def apply_product_batch(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
 def apply_cart_batch(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
     if batch.isEmpty():
         return
-    started = utc_now()
-    land(wh, "carts", batch.withColumn(VIOLATING, F.size(checks.cart_rules()) > 0), epoch_id)
+    n_lines = F.size(F.coalesce("products", F.array()))
+    land(wh, "carts", batch.withColumn(VIOLATING, F.size(checks.cart_rules()) > 0).withColumn(LINES, n_lines), epoch_id)
     history = landed(wh, "carts", _feed_schema_with_flag("cart_feed"))
-    decisions = history.groupBy("load_id").agg(F.max(VIOLATING).alias("rejected"))
-    touched = _changed_units(decisions, wh.read("stream/cart_loads"), "load_id").unionByName(
+    decisions = _outcomes(history, F.sum(LINES).alias("lines"))
+    touched = _changed_units(decisions, wh.read(CART_LOADS), "load_id").unionByName(
         batch.select("load_id")).distinct()
     affected = history.join(touched, "load_id", "left_semi").select(F.col("id").alias("cart_id")).distinct()
     accepted = history.join(decisions.where(~F.col("rejected")), "load_id", "left_semi")
@@ -128,19 +156,9 @@ def apply_cart_batch(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
     staged = wh.stage(ingest.CARTS, _replace_keys(wh.read(ingest.CARTS), affected, headers, ["cart_id"]))
     staged.update(wh.stage(
         ingest.CART_ITEMS, _replace_keys(wh.read(ingest.CART_ITEMS), affected, lines, ["cart_id"])))
-    staged.update(wh.stage("stream/cart_loads", decisions))
+    staged.update(wh.stage(CART_LOADS, decisions))
     # Headers, lines and decisions change in one commit.
     wh.commit(staged, note=f"stream carts batch {epoch_id}")
-    n_lines = F.coalesce(F.sum(F.size(F.coalesce("products", F.array()))), F.lit(0))
-    units = batch.groupBy(F.col("load_id").alias("load_key")).agg(
-        F.count(F.lit(1)).alias("rows"), n_lines.alias("lines")).join(
-        decisions.where("rejected").select(F.col("load_id").alias("load_key"),
-                                           F.lit("rejected: a record breaks a raw-table rule").alias("error_message")),
-        "load_key", "left")
-    AuditLog(wh).append(
-        attempts(units, schemas.CARTS_SOURCE, schemas.RAW_CARTS_TABLE)
-        .unionByName(attempts(units, schemas.CARTS_SOURCE, schemas.RAW_CART_ITEMS_TABLE, "lines")),
-        started)
 
 
 # -- customers ---------------------------------------------------------------------
@@ -150,23 +168,20 @@ def _user_landing_schema() -> T.StructType:
 
 
 def _reconcile_users(wh: Warehouse, touched_envelopes: DataFrame, epoch_note: str) -> None:
-    started = utc_now()
     users = landed(wh, "users", _user_landing_schema())
     manifests = landed(wh, "manifests", schemas.USER_MANIFESTS)
     decisions = ingest.envelope_decisions(users, manifests)
-    status = decisions.select("envelope_id", F.col("error_message").isNotNull().alias("rejected"))
-    touched = _changed_units(status, wh.read("stream/user_envelopes"), "envelope_id").unionByName(
+    status = decisions.select(
+        "envelope_id", F.col("error_message").isNotNull().alias("rejected"), F.col("held").alias("rows"), "error_message")
+    touched = _changed_units(status, wh.read(ENVELOPES), "envelope_id").unionByName(
         touched_envelopes).distinct()
     affected = users.join(touched, "envelope_id", "left_semi").select(F.col("id").alias("user_id")).distinct()
     accepted = decisions.where(F.col("error_message").isNull()).select("envelope_id", "extracted_at")
     rows = ingest.user_rows(users.join(affected.withColumnRenamed("user_id", "id"), "id", "left_semi"), accepted)
     fresh = latest_per_key(rows, ["user_id"])
     staged = wh.stage(ingest.USERS, _replace_keys(wh.read(ingest.USERS), affected, fresh, ["user_id"]))
-    staged.update(wh.stage("stream/user_envelopes", status))
+    staged.update(wh.stage(ENVELOPES, status))
     wh.commit(staged, note=epoch_note)
-    units = decisions.join(touched_envelopes, "envelope_id", "left_semi").select(
-        F.col("envelope_id").alias("load_key"), F.col("held").alias("rows"), "error_message")
-    AuditLog(wh).append(attempts(units, schemas.USERS_SOURCE, schemas.RAW_USERS_TABLE), started)
 
 
 def apply_user_batch(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
@@ -202,21 +217,39 @@ def run_stream(source: DataFrame, handler, wh: Warehouse, checkpoint: str, avail
     return writer.start()
 
 
+def _stored(wh: Warehouse, name: str, columns: list[str], rows: DataFrame) -> DataFrame:
+    """Stored table ``name``, or ``rows`` of an empty feed when nothing has arrived yet."""
+    table = wh.read(name)
+    return (rows if table is None else table).select(*columns)
+
+
+def _empty(spark: SparkSession, feed: str) -> DataFrame:
+    return spark.createDataFrame([], schemas.FEEDS[feed])
+
+
 def stream_products(spark: SparkSession, folder: str, wh: Warehouse, **options) -> DataFrame:
+    started = utc_now()
     run_stream(feed_stream(spark, folder, "product_feed", **options), apply_product_batch, wh,
                f"{wh.root}/checkpoints/products")
-    return wh.read(ingest.PRODUCTS).select(*schemas.RAW_PRODUCTS)
+    log_outcomes(wh, started, PRODUCT_LOADS, "load_id", schemas.PRODUCTS_SOURCE, {schemas.RAW_PRODUCTS_TABLE: "rows"})
+    return _stored(wh, ingest.PRODUCTS, schemas.RAW_PRODUCTS, ingest.product_rows(_empty(spark, "product_feed")))
 
 
 def stream_carts(spark: SparkSession, folder: str, wh: Warehouse, **options) -> DataFrame:
+    started = utc_now()
     run_stream(feed_stream(spark, folder, "cart_feed", **options), apply_cart_batch, wh,
                f"{wh.root}/checkpoints/carts")
-    return wh.read(ingest.CART_ITEMS).select(*schemas.RAW_CART_ITEMS)
+    log_outcomes(wh, started, CART_LOADS, "load_id", schemas.CARTS_SOURCE,
+                 {schemas.RAW_CARTS_TABLE: "rows", schemas.RAW_CART_ITEMS_TABLE: "lines"})
+    return _stored(wh, ingest.CART_ITEMS, schemas.RAW_CART_ITEMS, ingest.cart_line_rows(_empty(spark, "cart_feed")))
 
 
 def stream_users(spark: SparkSession, folder: str, wh: Warehouse, **options) -> DataFrame:
+    started = utc_now()
     run_stream(feed_stream(spark, folder, "user_manifests", **options), apply_manifest_batch, wh,
                f"{wh.root}/checkpoints/user_manifests")
     run_stream(feed_stream(spark, folder, "user_feed", **options), apply_user_batch, wh,
                f"{wh.root}/checkpoints/users")
-    return wh.read(ingest.USERS).select(*schemas.RAW_USERS)
+    log_outcomes(wh, started, ENVELOPES, "envelope_id", schemas.USERS_SOURCE, {schemas.RAW_USERS_TABLE: "rows"})
+    envelopes = _empty(spark, "user_manifests").select("envelope_id", "extracted_at")
+    return _stored(wh, ingest.USERS, schemas.RAW_USERS, ingest.user_rows(_empty(spark, "user_feed"), envelopes))

@@ -4,9 +4,11 @@ import random
 
 from pyspark.sql import functions as F
 
+import handmade
 from conftest import folder
 from retail_marts import session
 from retail_marts.plans import ingest, reports
+from retail_marts.sources.audit import AuditLog
 from retail_marts.sources.feeds import Feeds, read_feed
 from retail_marts.sources.warehouse import Warehouse
 from retail_marts.streaming import ingest as streaming
@@ -63,6 +65,43 @@ def test_streams_equal_batch_loads_in_any_order_with_a_restart(spark, tmp_path):
     assert all("password" not in f.name for f in wh.spark.read.parquet(f"{wh.root}/landing/users").schema.fields)
 
 
+def _logged(wh):
+    rows = AuditLog(wh).read().orderBy("log_id").collect()
+    return [(r.target_table.removeprefix("raw.raw_"), r.load_key, r.status, r.rows_loaded) for r in rows]
+
+
+def test_each_load_is_logged_once_with_its_full_count(spark, store, tmp_path):
+    landing = str(tmp_path / "landing")
+    products = handmade.product_feed(spark, handmade.PRODUCTS)
+    _arrive(products, f"{landing}/product_feed.parquet", "id", [1, 2, 3, 4, 5])
+    _arrive(handmade.cart_feed(spark, handmade.CARTS), f"{landing}/cart_feed.parquet", "id", [10, 11, 12, 13])
+    _arrive(handmade.user_feed(spark, handmade.USERS), f"{landing}/user_feed.parquet", "id", [1, 2, 3])
+    envelope = handmade.manifests(spark, [(1, 1, handmade.LOAD_TIME, len(handmade.USERS))])
+    envelope.coalesce(1).write.parquet(f"{landing}/user_manifests.parquet")
+    streaming.stream_products(spark, landing, store, max_files_per_trigger=3)
+    streaming.stream_carts(spark, landing, store, max_files_per_trigger=3)
+    assert streaming.stream_users(spark, landing, store, max_files_per_trigger=2).count() == 0
+    first = [("products", 1, "SUCCESS", 5), ("carts", 1, "SUCCESS", 4), ("cart_items", 1, "SUCCESS", 6), ("users", 1, "FAILED", 0)]
+    assert _logged(store) == first
+    # A batch that runs again adds nothing; the envelope's last record completes it.
+    streaming.apply_product_batch(store, products.where("id > 3"), 1)
+    streaming.stream_products(spark, landing, store)
+    _arrive(handmade.user_feed(spark, handmade.USERS), f"{landing}/user_feed.parquet", "id", [7])
+    assert streaming.stream_users(spark, landing, store).count() == 4
+    assert _logged(store) == [*first, ("users", 1, "SUCCESS", 4)]
+
+
+def test_empty_feeds_give_empty_tables(spark, store, tmp_path):
+    landing = str(tmp_path / "landing")
+    for name in ("product_feed", "cart_feed", "user_feed", "user_manifests"):
+        spark.createDataFrame([], ingest.schemas.FEEDS[name]).write.parquet(f"{landing}/{name}.parquet")
+    for stream, columns in ((streaming.stream_products, ingest.schemas.RAW_PRODUCTS), (streaming.stream_carts, ingest.schemas.RAW_CART_ITEMS),
+                            (streaming.stream_users, ingest.schemas.RAW_USERS)):
+        table = stream(spark, landing, store)
+        assert table.columns == columns and table.count() == 0
+    assert _logged(store) == []
+
+
 def test_load_health_stream_counts_late_rows_once(spark, tmp_path):
     log = read_feed(spark, folder("sf0.01"), "ingestion_log")
     landing = str(tmp_path / "landing")
