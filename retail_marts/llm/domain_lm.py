@@ -1,31 +1,38 @@
 """Cross-entropy difference: how much more a text reads like a target domain than like the web.
 
-Two bigram models, matched in everything but the texts they count, share one vocabulary
-taken from the whole corpus: its commonest words, and for all other words classes by ending.
-A text's score is the mean, over its tokens, of the loss under the background model less the
-loss under the target model; higher is closer to the target. The vocabulary is of fixed
-size, so both models are tables of known size whatever the corpus.
+Two bigram models, matched in everything but the texts they count, share one vocabulary: all
+words of the corpus. A text's score is the mean, over its tokens, of the loss under the
+background model less the loss under the target model; higher is closer to the target.
+
+Words and pairs found in a single text say nothing about any other. They are left out of the
+models: such words count as one class, and after an unknown pair the word alone is judged.
+All others stay, however many there are, in a table spread over the cluster. Texts meet it in
+a join on their own counted grams. The commonest grams, a bounded number, are sent to every
+task instead, so that no task of the join gets a large share of the rows.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.tables import batches_of, stored
 
-WORDS, CLASSES = 1536, 511  # with the start of a text, 2048 tokens
 MIX = 0.7  # weight of the bigram against the single word
+COMMON = 1 << 19  # a gram is common if it makes up this part of all tokens
+SPREAD = 1 << 12  # pairs of a word that makes up more than this part of all tokens are salted
+START, ANY = np.uint64(0), np.uint64(1)  # ids of the start of a text and of any word at all
+LAST = np.uint64(2**64 - 1)  # ends the list of common grams, so that every search in it finds a place
 _WORD = re.compile(r"\w+|[^\w\s]")
 PIECE = 1 << 20
+_A, _B, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(29)
 
 
 def _pieces(text: str) -> Iterator[list[str]]:
@@ -37,119 +44,199 @@ def _pieces(text: str) -> Iterator[list[str]]:
         at = end
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: Counter[str] = Counter()
-        for text in batch["text"]:
-            for words in _pieces(text.as_py() or ""):
-                counts.update(words)
-        if counts:
-            yield from batches_of({"word": pa.array(list(counts)), "n": pa.array(list(counts.values()), pa.int64())})
-
-
-@dataclass
-class Vocabulary:
-    """Ids of common words; 0 is the start of a text, other words share an id by their ending."""
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
 
-    ids: dict[str, int]
 
-    def __post_init__(self) -> None:
-        self.seen = dict(self.ids)
+class _Ids(dict):
+    """Ids of words by hash, remembered for the words seen first."""
 
-    def encode(self, text: str) -> np.ndarray:
-        seen, found = self.seen, [0]
-        for words in _pieces(text):
-            for word in words:
-                if (i := seen.get(word)) is None:
-                    i = 1 + WORDS + zlib.crc32(word[-3:].encode("utf-8", "surrogatepass")) % CLASSES
-                    if len(seen) < 500_000:
-                        seen[word] = i
-                found.append(i)
-        return np.array(found, dtype=np.int64)
+    def __missing__(self, word: str) -> int:
+        found = _hash(word)
+        if len(self) < 500_000:
+            self[word] = found
+        return found
 
 
-SIZE = 1 + WORDS + CLASSES
+def _encode(text: str, ids: _Ids) -> np.ndarray:
+    found = [int(START)]
+    for words in _pieces(text):
+        found.extend(map(ids.__getitem__, words))
+    return np.array(found, dtype=np.uint64)
 
 
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """The commonest words of all texts; of equally common ones, the first by spelling."""
-    counts = texts.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    common = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
-    return Vocabulary({r["word"]: i for i, r in enumerate(common, 1)})
+def _gram(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One id for a word after another."""
+    h = before * _A
+    h ^= h >> _SHIFT
+    h += word
+    h *= _B
+    return h ^ (h >> _SHIFT)
 
 
-def _pair_counts(vocabulary: Vocabulary):
-    """Pairs of neighbouring tokens, counted over all texts and over the target's."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SIZE * SIZE), dtype=np.int32)
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["target"].to_pylist(), strict=True):
-                tokens = vocabulary.encode(text.as_py() or "")
-                pairs, n = np.unique(tokens[:-1] * SIZE + tokens[1:], return_counts=True)
-                total[0][pairs] += n.astype(np.int32)
-                if target:
-                    total[1][pairs] += n.astype(np.int32)
-        used = np.flatnonzero(total[0])
-        yield from batches_of({"pair": used, "background": total[0][used].astype(np.int64), "target": total[1][used].astype(np.int64)})
-
-    return run
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each pair of neighbours, also with any word in either place, and the texts that hold it."""
+    ids, held, size = _Ids(), [], 0
+    for batch in batches:
+        for text, target in zip(batch["text"], batch["target"].to_pylist(), strict=True):
+            tokens = _encode(text.as_py() or "", ids)
+            if len(tokens) == 1:
+                continue
+            anything = np.full(len(tokens) - 1, ANY)
+            before = np.concatenate((tokens[:-1], anything, tokens[:-1], anything[:1]))
+            word = np.concatenate((tokens[1:], tokens[1:], anything, anything[:1]))
+            gram, at, n = np.unique(_gram(before, word), return_index=True, return_counts=True)
+            n[at == len(before) - 1] = len(tokens) - 1
+            held.append((before[at], word[at], n, n * target))
+            size += len(gram)
+            if size > PIECE:
+                yield from batches_of(_summed(held))
+                held, size = [], 0
+    if held:
+        yield from batches_of(_summed(held))
+
+
+def _summed(held: list[tuple[np.ndarray, ...]]) -> dict:
+    """One row for each pair, in the order of the first word: so the shuffle files compress well."""
+    before, word, background, target = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.lexsort((word, before))
+    before, word = before[order], word[order]
+    first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+    return {
+        "before": before[first].view(np.int64),
+        "word": word[first].view(np.int64),
+        "texts": np.diff(np.append(first, len(order))),
+        "background": np.add.reduceat(background[order], first),
+        "target": np.add.reduceat(target[order], first),
+    }
+
+
+def _with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, word = (batch[c].to_numpy().view(np.uint64) for c in ("before", "word"))
+        yield batch.append_column("gram", pa.array(_gram(before, word).view(np.int64)))
 
 
-def _gains(counts: np.ndarray, rows: int = 128) -> np.ndarray:
-    """How much likelier each token is after each other under the target than under the background.
+@dataclass
+class DomainModel:
+    """What each gram adds to a text's gain.
 
-    ``counts`` holds the background's pairs and the target's. Each probability mixes that of
-    the pair with that of the token alone. A few rows are worked out at a time, to save memory.
+    ``common`` holds the ids of the commonest grams, in order, and ``weights`` what they add;
+    ``others`` is a table (gram, weight) of all others. ``base`` is the gain of an unknown word.
     """
-    singles = [(c.sum(axis=0) + 0.5) / (c.sum() + 0.5 * SIZE) for c in counts]
-    gain = np.empty((SIZE, SIZE), dtype=np.float32)
-    for at in range(0, SIZE, rows):
-        losses = []
-        for single, part in zip(singles, counts[:, at : at + rows], strict=True):
-            after = part.sum(axis=1, keepdims=True)
-            mix = MIX * (after > 0)
-            losses.append(np.log(mix * part / np.maximum(after, 1) + (1 - mix) * single))
-        gain[at : at + rows] = losses[1] - losses[0]
-    return gain
 
+    common: np.ndarray
+    weights: np.ndarray
+    others: DataFrame
+    base: float
 
-@dataclass
-class DomainModel:
-    """The shared vocabulary and, for each pair of tokens, the gain of the target model."""
 
-    vocabulary: Vocabulary
-    gain: np.ndarray
+def _with_counts(pairs: DataFrame, singles: DataFrame, column: str, other: str, total: int) -> DataFrame:
+    """Join the counts of the single words in ``column``; the pairs of a common word are dealt by their other word."""
+    copies = F.floor(F.col("n") * SPREAD / max(total, 1)).cast("long") + 1
+    singles = singles.withColumn("copies", copies)
+    common = F.broadcast(singles.where("copies > 1").select(column, "copies"))
+    salt = F.pmod(F.col(other), F.coalesce("copies", F.lit(1)))
+    dealt = singles.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies", "n")
+    return pairs.join(common, column, "left").withColumn("salt", salt).drop("copies").join(dealt, [column, "salt"]).drop("salt")
 
 
 def fit(texts: DataFrame) -> DomainModel:
     """Count both models over ``texts`` (text, target boolean: belongs to the target domain).
 
-    All texts count for the background. Without target texts every token's gain is the same.
+    All texts count for the background. Without target texts, the target model takes all words
+    for equally likely.
     """
-    vocabulary = learn_vocabulary(texts)
-    pairs = texts.select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    pairs = pairs.mapInArrow(_pair_counts(vocabulary), "pair long, background long, target long")
-    summed = pairs.groupBy("pair").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-    summed = stored(summed, "pairs").toArrow()  # at most one row for each pair of tokens
-    counts = np.zeros((2, SIZE * SIZE))
-    for row, name in enumerate(("background", "target")):
-        counts[row, summed["pair"].to_numpy()] = summed[name].to_numpy()
-    return DomainModel(vocabulary, _gains(counts.reshape(2, SIZE, SIZE)))
+    marked = texts.select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    rows = marked.mapInArrow(_gram_counts, "before long, word long, texts long, background long, target long")
+    sums = [F.sum(c).alias(c) for c in ("texts", "background", "target")]
+    any_before, any_word = F.col("before") == int(ANY), F.col("word") == int(ANY)
+    counts = rows.groupBy("before", "word").agg(*sums).where((F.col("texts") > 1) | (any_before & any_word))
+    counts = counts.drop("texts").mapInArrow(_with_grams, "before long, word long, background long, target long, gram long")
+    counts = stored(counts, "grams")
+
+    whole = counts.where(any_before & any_word).agg(F.sum("background"), F.sum("target")).first()
+    total = [n or 0 for n in whole]
+    words = counts.where(any_before & ~any_word)
+    size, *known = (n or 0 for n in words.agg(F.count("word"), F.sum("background"), F.sum("target")).first())
+
+    def alone(n: Column, model: int) -> Column:
+        return (n + 0.5) / (total[model] + 0.5 * (size + 1))
+
+    rare = [(total[m] - known[m] + 0.5) / (total[m] + 0.5 * (size + 1)) for m in (0, 1)]
+    base = float(np.log(rare[1] / rare[0]))
+    gain = F.log(alone(F.col("target"), 1) / alone(F.col("background"), 0))
+    single = words.select("gram", F.col("background").alias("n"), (gain - base).alias("weight"))
+
+    before = counts.where(any_word & ~any_before).select("before", F.col("background").alias("n"), F.col("background").alias("before_0"), F.col("target").alias("before_1"))
+    after = words.select("word", F.col("background").alias("n"), F.col("background").alias("word_0"), F.col("target").alias("word_1"))
+    pairs = _with_counts(counts.where(~any_before & ~any_word), before, "before", "word", total[0])
+    pairs = _with_counts(pairs, after, "word", "before", total[0])
+
+    def likely(model: int, n: str) -> Column:
+        seen = F.col(f"before_{model}")
+        mix = F.when(seen > 0, MIX).otherwise(0.0)
+        return mix * F.col(n) / F.greatest(seen, F.lit(1)) + (1 - mix) * alone(F.col(f"word_{model}"), model)
+
+    more = F.log(likely(1, "target") / likely(0, "background")) - F.log(alone(F.col("word_1"), 1) / alone(F.col("word_0"), 0))
+    weights = stored(single.unionAll(pairs.select("gram", F.col("background").alias("n"), more.alias("weight"))), "weights")
+    is_common = F.col("n") * COMMON >= total[0]
+    common = weights.where(is_common).select("gram", "weight").toArrow()  # at most two grams for each part of the tokens
+    ids = common["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(ids)
+    ids, added = np.append(ids[order], LAST), np.append(common["weight"].to_numpy()[order], 0.0)
+    return DomainModel(ids, added, weights.where(~is_common).select("gram", "weight"), base)
 
 
 def score_texts(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score each text: ``doc_id``, ``n_tokens`` and ``gain`` (nats per token; null for a text without tokens)."""
-    table = docs.sparkSession.sparkContext.broadcast(model.gain)  # 16 MB
-    vocabulary = model.vocabulary
+    table = docs.sparkSession.sparkContext.broadcast((model.common, model.weights))  # up to 16 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each text a row with its length and what its common grams add, and a row for each other gram."""
+        ids = _Ids()
+        common, weights = table.value
         for batch in batches:
-            sizes, gains = [], []
-            for text in batch["text"]:
-                tokens = vocabulary.encode(text.as_py() or "")
-                sizes.append(len(tokens) - 1)
-                gains.append(float(table.value[tokens[:-1], tokens[1:]].mean(dtype=np.float64)) if len(tokens) > 1 else None)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(gains, pa.float64())], ["doc_id", "n_tokens", "gain"])
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, "doc_id long, n_tokens long, gain double")
+            held, size = [], 0
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                text = text.as_py() or ""
+                tokens = _encode(text, ids)
+                before, word = tokens[:-1], tokens[1:]
+                gram, n = np.unique(np.concatenate((_gram(before, word), _gram(np.full(len(word), ANY), word))), return_counts=True)
+                at = np.searchsorted(common, gram)
+                found = common[at] == gram
+                gain = float(n[found] @ weights[at[found]])
+                row = _hash(f"{doc} {text}")
+                held.append((row, doc, gain, len(word), gram[~found], n[~found]))
+                size += len(held[-1][4])
+                if size > PIECE:
+                    yield from batches_of(_document_rows(held))
+                    held, size = [], 0
+            if held:
+                yield from batches_of(_document_rows(held))
+
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = texts.mapInArrow(run, "row long, doc_id long, gram long, n long, gain double")
+    is_text = F.col("gain").isNotNull()
+    met = rows.join(model.others, "gram", "left").where(is_text | F.col("weight").isNotNull())
+    # Rows with the same id and text are one group, and each of them gets its result.
+    sums = met.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.count("gain").alias("rows"), F.sum(F.when(is_text, F.col("n"))).alias("n"), F.sum(F.coalesce("gain", F.col("n") * F.col("weight"))).alias("gain")
+    )
+    mean = F.when(F.col("n") > 0, F.col("gain") / F.col("n") + model.base)
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows")))
+    return sums.select("doc_id", (F.col("n") / F.col("rows")).cast("long").alias("n_tokens"), mean.alias("gain"), each.alias("copy")).drop("copy")
+
+
+def _document_rows(held: list[tuple]) -> dict:
+    row, doc, gain, tokens, grams, counts = zip(*held, strict=True)
+    row = np.array(row, dtype=np.uint64)
+    sizes = [len(g) for g in grams]
+    others = sum(sizes)
+    return {
+        "row": np.concatenate((row, np.repeat(row, sizes))).view(np.int64),
+        "doc_id": pa.array([*doc, *[None] * others], pa.int64()),
+        "gram": np.concatenate((row, *grams)).view(np.int64),  # a text's own row meets no gram
+        "n": np.concatenate((np.array(tokens, dtype=np.int64), *counts)),
+        "gain": pa.array([*gain, *[None] * others], pa.float64()),
+    }

@@ -75,6 +75,20 @@ def test_domain_scores_prefer_the_target(spark):
     assert found[3] == found[4] == (0, None)
 
 
+@pytest.mark.parametrize("common", [1, 1 << 19])
+def test_domain_scores_tell_rare_words_apart(spark, monkeypatch, common):
+    monkeypatch.setattr(domain_lm, "COMMON", common)  # with 1, nearly all grams are met in the join
+    filler = " ".join(f"word{n}" for n in range(2500))
+    rows = [(filler, n < 5) for n in range(10)]
+    rows += [("quorvexing", True)] * 3 + [("blatrexing", False)] * 3  # made-up words with the same ending
+    model = domain_lm.fit(spark.createDataFrame(rows, "text string, target boolean"))
+    docs = spark.createDataFrame([(1, "quorvexing"), (2, "blatrexing"), (None, "quorvexing"), (1, "quorvexing"), (1, "")], "doc_id long, text string")
+    found = domain_lm.score_texts(docs, model).collect()
+    gains = {r.doc_id: r.gain for r in found if r.n_tokens}
+    assert gains[1] == gains[None] > 0 > gains[2]
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (1, 0), (1, 1), (1, 1), (2, 1)]
+
+
 @pytest.fixture(scope="module")
 def model_path():
     folder = os.environ.get("TOKENIZER_DIR")
