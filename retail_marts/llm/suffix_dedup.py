@@ -39,7 +39,7 @@ STEP = 9  # strings in a run of the second round
 PIECE = 1 << 19  # string starts handled at once; bounds memory for very long texts
 
 _A, _B, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(29)
-_ROWS = "bucket long, ident int, doc long, at long"
+_ROWS = "bucket long, ident long, doc long, at long"
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ def _packed(at: np.ndarray, count: np.ndarray, tag: np.ndarray) -> np.ndarray:
 
 
 def _rows(bucket, ident, doc, at) -> dict:
-    return {"bucket": bucket.view(np.int64), "ident": (ident >> np.uint64(32)).astype(np.uint32).view(np.int32), "doc": doc, "at": at}
+    return {"bucket": bucket.view(np.int64), "ident": ident.view(np.int64), "doc": doc, "at": at}
 
 
 def _pieces(docs: list[tuple[int, int, bytes]]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

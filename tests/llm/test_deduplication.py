@@ -55,6 +55,13 @@ def test_repeated_strings_go_and_first_ones_stay(docs):
     assert rest == {doc: value for (doc, _), value in want.items()}
 
 
+def test_runs_that_differ_in_any_bit_of_their_identifiers_stay():
+    idents = np.array([(5 << 32) + n for n in range(4)], dtype=np.uint64)
+    place = suffix_dedup._packed(np.zeros(4, dtype=np.int64), np.ones(4, dtype=np.int64), np.zeros(4, dtype=np.int64))
+    rows = suffix_dedup.batches_of(suffix_dedup._rows(np.full(4, 9, dtype=np.uint64), idents, np.arange(4), place))
+    assert all(all(batch["open"].to_pylist()) for batch in suffix_dedup._settled(rows))
+
+
 def test_cutting_repeats_keeps_rows_and_columns(docs):
     cut = suffix_dedup.cut_repeats(docs)
     assert cut.columns == docs.columns
