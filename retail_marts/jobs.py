@@ -3,8 +3,8 @@
 ``folder`` holds the landed tables (``product_feed.parquet``, ``cart_feed.parquet``,
 ``user_feed.parquet``, ``user_manifests.parquet``, ``ingestion_log.parquet``).
 Jobs that need stored tables refresh a store under the session's shared
-checkpoint folder once per input folder and session, then read from it; the
-model functions themselves are in ``plans``.
+checkpoint folder once per input folder and session, and again when the feeds' files
+have changed, then read from it; the model functions themselves are in ``plans``.
 """
 
 from __future__ import annotations
@@ -26,15 +26,20 @@ from retail_marts.sources.feeds import Feeds, read_feed
 from retail_marts.sources.warehouse import Warehouse
 
 _lock = threading.Lock()
-_refreshed: dict[tuple[str, str], Warehouse] = {}
+_refreshed: dict[tuple, Warehouse] = {}
 
 
-def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder
+def _key(spark: SparkSession, folder: str) -> tuple:
+    """The session, the folder, and the names, sizes and times of its feeds' files, as a digest."""
+    feeds = [f"{folder.rstrip('/')}/{name}.parquet" for name in ("product_feed", "cart_feed", "user_feed", "user_manifests")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(feeds)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    found = files.agg(F.count("path"), F.sum("length"), digest).first()
+    return spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder, *found
 
 
 def refreshed_store(spark: SparkSession, folder: str) -> Warehouse:
-    """A store holding one full refresh of ``folder``'s feeds, built once per session."""
+    """A store holding one full refresh of ``folder``'s feeds, built once per session and state of their files."""
     key = _key(spark, folder)
     with _lock:
         if key not in _refreshed:
@@ -341,7 +346,7 @@ def stream_load_health(spark, folder):
 
 # -- incremental marts ------------------------------------------------------------------
 
-_incremental: dict[tuple[str, str], object] = {}
+_incremental: dict[tuple, object] = {}
 
 
 def incremental_marts(spark: SparkSession, folder: str):
