@@ -4,12 +4,13 @@ A snapshot is a JSON Lines folder of records, replaced in full through the
 versioned store. A customer envelope is one JSON document
 ``{"source", "extracted_at", "total_users", "users": [...]}``; reading one gives
 the same two shapes the loaders take: user records with their position in the
-envelope, and one manifest row with the declared count.
+envelope, and one manifest row with the declared count. Records may name their
+fields as the shop's API does (``firstName``) or as the feeds do (``first_name``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,11 +19,36 @@ from retail_marts.sources.warehouse import Warehouse
 
 _USER_RECORD = T.StructType([f for f in schemas.USER_FEED.fields if f.name not in ("envelope_id", "seq")])
 
+
+def _api_name(name: str) -> str:
+    first, *others = name.split("_")
+    return first + "".join(o.capitalize() for o in others)
+
+
+def _in_both_spellings(record: T.StructType) -> T.StructType:
+    fields = []
+    for f in record.fields:
+        kind = _in_both_spellings(f.dataType) if isinstance(f.dataType, T.StructType) else f.dataType
+        fields += [T.StructField(name, kind) for name in dict.fromkeys((_api_name(f.name), f.name))]
+    return T.StructType(fields)
+
+
+def _feed_fields(record: Column, wanted: T.StructType) -> list[Column]:
+    """The fields of ``record`` under the feed's names, whichever spelling they came in."""
+    found = []
+    for f in wanted.fields:
+        value = F.coalesce(record[_api_name(f.name)], record[f.name])
+        if isinstance(f.dataType, T.StructType):
+            value = F.when(value.isNotNull(), F.struct(*_feed_fields(value, f.dataType)))
+        found.append(value.alias(f.name))
+    return found
+
+
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("extracted_at", T.TimestampType()),
     T.StructField("total_users", T.LongType()),
-    T.StructField("users", T.ArrayType(_USER_RECORD)),
+    T.StructField("users", T.ArrayType(_in_both_spellings(_USER_RECORD))),
 ])
 
 
@@ -46,24 +72,17 @@ def read_envelopes(spark: SparkSession, path: str, first_envelope_id: int = 1) -
         spark.read.schema(ENVELOPE_SCHEMA).option("multiLine", True).json(path)
         .withColumn("file", F.input_file_name())
     )
-    numbered = docs.withColumn(
-        "envelope_id",
-        (F.dense_rank().over(_by_file()) - 1 + F.lit(first_envelope_id)).cast("long"),
-    )
+    # Only the file names are numbered in one task; the documents stay where they are read.
+    position = F.row_number().over(Window.orderBy("file")) - 1
+    numbers = docs.select("file").distinct().select("file", (position + F.lit(first_envelope_id)).cast("long").alias("envelope_id"))
+    numbered = docs.join(numbers, "file")
     users = numbered.select("envelope_id", F.posexplode("users").alias("seq", "u")).select(
-        "envelope_id", F.col("seq").cast("long").alias("seq"), "u.*")
+        "envelope_id", F.col("seq").cast("long").alias("seq"), *_feed_fields(F.col("u"), _USER_RECORD))
     manifests = numbered.select(
         "envelope_id", F.lit(None).cast("long").alias("load_id"), "source", "extracted_at", "total_users")
     return users.select(*[f.name for f in schemas.USER_FEED.fields]), manifests
 
 
-def _by_file():
-    from pyspark.sql import Window
-
-    # One row per envelope file: numbering envelopes is bounded by the file count.
-    return Window.orderBy("file")
-
-
 def write_envelope(wh: Warehouse, name: str, users: DataFrame, source: str, extracted_at) -> dict:
     """Stage a redacted envelope: the records (no password) and a manifest with their count."""
     records = users.drop("password", "envelope_id", "seq")
