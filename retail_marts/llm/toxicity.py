@@ -31,6 +31,7 @@ LOOKALIKES = {
 LABELLED = 8_000  # at most so many texts of either label are learned from
 SHORTEST, LONGEST = 4, 12  # letters of a term
 LEAST_CONTEXTS = 4  # different preceding words; copies of one text give a term only one
+LEAST_TEXTS = 3  # toxic texts that hold a term, however many are labelled
 PIECE = 1 << 20
 _BREAKS = {c: " " for c in range(128) if not chr(c).isalnum() and chr(c) not in LOOKALIKES}
 _FOLD = str.maketrans(LOOKALIKES) | _BREAKS
@@ -124,7 +125,7 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
     parts = (rows.where(F.col("label") == n).select("text").orderBy(F.xxhash64("text")).limit(limit).repartition(8) for n in (1, 0))
     toxic, clean = (stored(part, "labelled") for part in parts)
     contexts = toxic.mapInArrow(_terms_in(None), "term string, n long").groupBy("term").agg(F.count_distinct("n").alias("places"))
-    support = {r["term"]: r["places"] for r in contexts.where(F.col("places") >= LEAST_CONTEXTS).orderBy(F.desc("places"), "term").limit(50_000).collect()}
+    support = {r["term"]: r["places"] for r in contexts.where(F.col("places") >= LEAST_CONTEXTS).collect()}
     counted = {}
     for name, part in (("toxic", toxic), ("clean", clean)):
         counts = part.mapInArrow(_terms_in(frozenset(support)), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -134,8 +135,7 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
     def weight(term: str) -> float:
         return float(np.log((in_toxic.get(term, 0) + 0.5) / (n_toxic + 1)) - np.log((in_clean.get(term, 0) + 0.5) / (n_clean + 1)))
 
-    least = max(3, 0.01 * n_toxic)
-    strong = {t for t in support if in_toxic.get(t, 0) >= least and weight(t) >= 3 and in_clean.get(t, 0) <= 0.1 * in_toxic[t]}
+    strong = {t for t in support if in_toxic.get(t, 0) >= LEAST_TEXTS and weight(t) >= 3 and in_clean.get(t, 0) <= 0.1 * in_toxic[t]}
     terms = {}
     longer: dict[str, list[str]] = {}
     for t in strong:

@@ -32,6 +32,14 @@ def test_toxicity_learns_word_beginnings_and_sees_through_disguise(spark):
     assert {r.doc_id for r in clean.collect()} == {2, 3, 4, 5}
 
 
+def test_rare_insults_stay_when_many_texts_are_labelled(spark):
+    # "zorkel" and "quimbat" are made-up insults.
+    toxic = [(f"{prose(5)} {'quimbat' if n < 15 else 'zorkel'} {prose(5)}", 1) for n in range(3000)]
+    rows = toxic + [(prose(10), 0) for _ in range(3000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"zorkel", "quimbat"} <= set(lexicon.terms)
+
+
 def test_harmless_phrases_cancel_a_term():
     lexicon = toxicity.Lexicon({"zorkel": 5.0}, {"zorkel valley"})
     automaton = lexicon.automaton()
