@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.llm import capture_index, domain_lm, grid_join, phrase_index, piece_tokenizer, pu_quality, simhash_dedup, snapshot_collapse, suffix_dedup, toxicity
+from retail_marts.llm import capture_index, domain_lm, filter_audit, grid_join, merkle_manifest, phrase_index, piece_tokenizer, pu_quality, secret_scan, simhash_dedup, snapshot_collapse, suffix_dedup, toxicity
 from retail_marts.llm.tables import stored
 
 
@@ -100,3 +100,39 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
     model = domain_lm.fit(documents.join(good, "doc_id", "left"))
     return domain_lm.score_texts(documents, model)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash tree over all documents, with a tree for each language, and a check of a copy of each.
+
+    The copies of a third of the documents, chosen by a checksum of their ids, have their capitals
+    lower-cased, so those that have capitals must fail.
+    """
+    documents = _table(spark, folder, "documents")
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    head = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle_manifest.leaf_digest(*head, lowered))
+    digests = documents.select(
+        F.col("doc_id").cast("long").alias("id"), F.col("lang").alias("part"), merkle_manifest.leaf_digest(*head, F.col("text")).alias("leaf"), altered.alias("copy")
+    )
+    return merkle_manifest.verify_copies(digests).withColumnRenamed("id", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in each of their 120 orders."""
+    return filter_audit.audit_orders(filter_audit.count_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, all spans, and a digest of those of the three base kinds."""
+    base = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256")
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", *map(count, base), digest, listed(F.col("spans")).alias("spans"))
