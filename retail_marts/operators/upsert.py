@@ -8,7 +8,9 @@ restarts and streaming safe.
 
 One shuffle on the key. The newest row is picked with ``row_number()`` over the
 key; Spark keeps only the top row per key on the map side before the shuffle,
-so a record sent many times costs one row per task, not one per copy.
+so a record sent many times costs one row per task, not one per copy. First-seen
+values come from a grouping of their few small columns, joined on the same key, so
+they don't keep every copy of a record in the shuffle.
 """
 
 from __future__ import annotations
@@ -25,27 +27,22 @@ def latest_per_key(
     keys: list[str],
     rank: str = RANK,
     keep_first: dict[str, str] | None = None,
+    dealt_by: list[str] | None = None,
 ) -> DataFrame:
-    """One row per key: every column from the highest-ranked row.
+    """One row per key: every column from the highest-ranked row. Keys must not be NULL.
 
     ``keep_first`` maps a column to a rank column; that column instead takes its
     value from the row with the lowest such rank (a first-seen load time), and
-    the rank column keeps that lowest rank.
+    the rank column keeps that lowest rank. ``dealt_by``, a part of the keys, brings all
+    rows that share it to one task.
     """
-    out = rows
-    if keep_first:
-        whole_key = Window.partitionBy(*keys)
-        for column, first_rank in keep_first.items():
-            out = out.withColumn(column, F.min_by(column, first_rank).over(whole_key))
-        for first_rank in set(keep_first.values()):
-            out = out.withColumn(first_rank, F.min(first_rank).over(whole_key))
     newest_first = Window.partitionBy(*keys).orderBy(F.col(rank).desc())
-    return (
-        out.withColumn("_position", F.row_number().over(newest_first))
-        .where(F.col("_position") == 1)
-        .drop("_position")
-        .select(*rows.columns)
-    )
+    dealt = rows.repartition(*dealt_by) if dealt_by else rows
+    newest = dealt.withColumn("_position", F.row_number().over(newest_first)).where(F.col("_position") == 1)
+    for column, first_rank in (keep_first or {}).items():
+        first = rows.groupBy(*keys).agg(F.min(F.struct(F.col(first_rank).alias("rank"), F.col(column).alias("value"))).alias("_first_seen"))
+        newest = newest.join(first, keys).withColumns({column: F.col("_first_seen.value"), first_rank: F.col("_first_seen.rank")})
+    return newest.select(*rows.columns)
 
 
 def upsert(
@@ -54,7 +51,8 @@ def upsert(
     keys: list[str],
     rank: str = RANK,
     keep_first: dict[str, str] | None = None,
+    dealt_by: list[str] | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` by ``keys``; rows of higher rank replace lower ones."""
     rows = batch if target is None else target.unionByName(batch)
-    return latest_per_key(rows, keys, rank, keep_first)
+    return latest_per_key(rows, keys, rank, keep_first, dealt_by)

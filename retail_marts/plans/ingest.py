@@ -10,7 +10,8 @@ pending load in one pass: two scans of the feed (rules, then records) and one
 shuffle on the key.
 
 Each job stages the new table versions and its JSON snapshot, commits them in
-one step, then appends audit rows.
+one step, then appends audit rows. Of a raw table only the buckets that hold keys
+of the load are written.
 """
 
 from __future__ import annotations
@@ -201,9 +202,9 @@ def _apply_products(wh, feed, summary, audit, started) -> None:
     latest = latest_accepted(summary)
     staged = {}
     if latest is not None or not wh.exists(PRODUCTS):
-        merged = upsert(wh.read(PRODUCTS), product_rows(accepted), ["product_id"],
-                        keep_first={"ingested_at": FIRST})
-        staged.update(wh.stage(PRODUCTS, merged))
+        staged.update(wh.stage_merge(
+            PRODUCTS, product_rows(accepted), ["product_id"],
+            lambda old, new: upsert(old, new, ["product_id"], keep_first={"ingested_at": FIRST})))
     if latest is not None and _replaces_snapshot(wh, PRODUCT_SNAPSHOT, latest):
         staged.update(_snapshot_load(wh, PRODUCT_SNAPSHOT, latest))
         snapshot = accepted.where(F.col("load_id") == latest).drop("load_id", "seq", "fetched_at")
@@ -228,11 +229,11 @@ def _apply_carts(wh, feed, summary, audit, started) -> None:
     latest = latest_accepted(summary)
     staged = {}
     if latest is not None or not wh.exists(CARTS):
-        staged.update(wh.stage(CARTS, upsert(wh.read(CARTS), cart_rows(accepted), ["cart_id"])))
-        staged.update(wh.stage(
-            CART_ITEMS,
-            upsert(wh.read(CART_ITEMS), cart_line_rows(accepted), ["cart_id", "line_number"]),
-        ))
+        staged.update(wh.stage_merge(
+            CARTS, cart_rows(accepted), ["cart_id"], lambda old, new: upsert(old, new, ["cart_id"])))
+        staged.update(wh.stage_merge(
+            CART_ITEMS, cart_line_rows(accepted), ["cart_id"],  # a cart's lines share a bucket
+            lambda old, new: upsert(old, new, ["cart_id", "line_number"], dealt_by=["cart_id"])))
     if latest is not None and _replaces_snapshot(wh, CART_SNAPSHOT, latest):
         staged.update(_snapshot_load(wh, CART_SNAPSHOT, latest))
         newest = accepted.where(F.col("load_id") == latest)
@@ -292,7 +293,7 @@ def _apply_users(wh, users, decisions, audit, started) -> None:
     staged = {}
     if latest or not wh.exists(USERS):
         rows = user_rows(users, accepted_envelopes)
-        staged.update(wh.stage(USERS, upsert(wh.read(USERS), rows, ["user_id"])))
+        staged.update(wh.stage_merge(USERS, rows, ["user_id"], lambda old, new: upsert(old, new, ["user_id"])))
     newest = latest[0] if latest else None
     if newest and _replaces_snapshot(wh, USER_SNAPSHOT, newest["micros"]):
         staged.update(_snapshot_load(wh, USER_SNAPSHOT, newest["micros"]))

@@ -6,6 +6,10 @@ new version of a table, never a half-written one, and several tables (cart
 headers and their lines) can change in one commit. A write that is cut off
 leaves an unreferenced folder and the previous commit still in force.
 
+Keyed tables are split into buckets by a hash of their key. A merge reads and
+writes only the buckets that hold keys of its batch; all other files stay as they
+are. ``purge`` deletes the folders that this run wrote and no table needs any more.
+
 The folder may be on any Hadoop-compatible file system; all file access goes
 through Spark's Hadoop configuration. One writer per root is assumed.
 """
@@ -15,10 +19,18 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMMIT_NAME = re.compile(r"^(\d{12})\.json$")
+# Buckets of a new keyed table. More make small loads cheaper and files smaller; a divisor or
+# multiple of spark.sql.shuffle.partitions gives the fewest files.
+BUCKETS = 16
+# Folders written by this process, by the root that they belong to.
+_written: dict[str, set[str]] = {}
 
 
 class Warehouse:
@@ -80,29 +92,101 @@ class Warehouse:
             raise RuntimeError(f"another writer committed to {self.root}")
 
     # -- table data -----------------------------------------------------
+    def _new_folder(self, name: str) -> str:
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+        _written.setdefault(self.root, set()).add(path)
+        return path
+
     def stage(self, name: str, df: DataFrame, fmt: str = "parquet") -> dict:
         """Write ``df`` to a fresh folder of table ``name``; not visible until committed."""
-        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+        path = self._new_folder(name)
         df.write.format(fmt).mode("errorifexists").save(path)
-        return {name: {"path": path, "format": fmt}}
+        return {name: {"path": path, "format": fmt, "schema": df.schema.json()}}
+
+    def stage_merge(
+        self, name: str, batch: DataFrame, keys: list[str],
+        merge: Callable[[DataFrame | None, DataFrame], DataFrame], touched: DataFrame | None = None,
+    ) -> dict:
+        """Stage table ``name`` with ``batch`` merged into it; not visible until committed.
+
+        ``merge`` gets the stored rows that share a bucket with any key of ``touched`` (by default
+        of the batch) or None, and the batch; it returns the rows to store in these buckets. Rows
+        lie in buckets by their ``keys``. Nothing is written when no bucket is touched.
+        """
+        entry = self.tables().get(name)
+        stored = entry is not None and "buckets" in entry
+        count = entry["count"] if stored else BUCKETS
+        bucket = F.pmod(F.hash(*keys), F.lit(count))
+        old, kept = self.read(name), {}
+        if stored:
+            # At most one row per bucket.
+            hit = {str(r[0]) for r in (batch if touched is None else touched).select(bucket).distinct().collect()}
+            if not hit:
+                return {}
+            kept = {k: path for k, path in entry["buckets"].items() if k not in hit}
+            old = self._load(entry, [path for k, path in entry["buckets"].items() if k in hit])
+        merged = merge(old, batch)
+        path = self._new_folder(name)
+        merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(path)
+        folders = [status.getPath().getName() for status in self._fs.listStatus(self._Path(path))]
+        new = {f.split("=")[1]: f"{path}/{f}" for f in folders if f.startswith("bucket=")}
+        return {name: {"path": path, "format": "parquet", "schema": merged.schema.json(), "buckets": kept | new, "count": count}}
 
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet") -> None:
         """Replace table ``name`` in full: stage, then commit."""
         self.commit(self.stage(name, df, fmt), note=f"replace {name}")
 
-    def read(self, name: str, schema=None) -> DataFrame | None:
+    def _load(self, entry: dict, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or StructType.fromJson(json.loads(entry["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(entry["format"]).schema(schema).load(paths)
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         entry = self.tables().get(name)
-        if entry is None:
-            return None
-        reader = self.spark.read.format(entry["format"])
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(entry["path"])
+        return None if entry is None else self._load(entry, self._folders(entry), schema)
+
+    @staticmethod
+    def _folders(entry: dict) -> list[str]:
+        return list(entry["buckets"].values()) if "buckets" in entry else [entry["path"]]
 
     def path(self, name: str) -> str | None:
+        """The folder that the current version of ``name`` was last written to."""
         entry = self.tables().get(name)
         return entry["path"] if entry else None
 
+    def purge(self) -> int:
+        """Delete the folders that this process wrote below the root and no current table needs.
+
+        Returns how many were deleted. Current versions are never touched, so a purge that is cut
+        off leaves every table readable, and the next one goes on. A reader that still holds an
+        older version of a table loses it; open tables anew after a purge.
+        """
+        needed = {folder for entry in self.tables().values() for folder in self._folders(entry)}
+        deleted = 0
+        for folder in sorted(_written.get(self.root, ())):
+            inside = {path for path in needed if path == folder or path.startswith(folder + "/")}
+            if folder in inside:
+                continue
+            # A folder of buckets may hold some that are still current.
+            old = [folder]
+            if inside:
+                children = [str(status.getPath().toString()) for status in self._fs.listStatus(self._Path(folder)) if status.isDirectory()]
+                names = {path.rsplit("/", 1)[1] for path in inside}
+                old = [path for path in children if path.rsplit("/", 1)[1] not in names]
+            else:
+                _written[self.root].discard(folder)
+            deleted += sum(bool(self._fs.delete(self._Path(path), True)) for path in old)
+        return deleted
+
+    def stored_files(self, name: str) -> DataFrame | None:
+        """The rows in all data files in the folder of ``name``, superseded versions included."""
+        entry = self.tables().get(name)
+        if entry is None:
+            return None
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.root}/{name}")
+
     def exists_path(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
