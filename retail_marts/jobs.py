@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from retail_marts import schemas, session
 from retail_marts.operators import checks, flatten
-from retail_marts.plans import build, data_tests, ingest, reports
+from retail_marts.plans import build, data_tests, history, ingest, published, reports
+from retail_marts.plans.recovery import recover_rejected_loads as _recover
 from retail_marts.plans.refresh import REPORT_TABLE, refresh_all as _refresh_all
 from retail_marts.plans.refresh import resume_refresh as _resume_refresh
 from retail_marts.sources.audit import AuditLog
@@ -50,6 +51,11 @@ def refreshed_store(spark: SparkSession, folder: str) -> Warehouse:
         return _refreshed[key]
 
 
+def _new_store(spark: SparkSession, label: str) -> Warehouse:
+    session.configure(spark)
+    return Warehouse(spark, session.new_storage_root(spark, label))
+
+
 def use_store(spark: SparkSession, folder: str, wh: Warehouse) -> None:
     """Serve jobs on ``folder`` from ``wh``, a store already refreshed from it."""
     with _lock:
@@ -231,6 +237,40 @@ def resume_refresh_in(spark: SparkSession, folder: str, wh: Warehouse) -> DataFr
     return _resume_refresh(wh, Feeds.from_folder(spark, folder))
 
 
+def recover_rejected_loads(spark, folder):
+    """The sales fact after a refresh and the recovery of all loads that it rejected."""
+    wh = _new_store(spark, "recovery")
+    feeds = Feeds.from_folder(spark, folder)
+    ingest.ingest_all(wh, feeds, AuditLog(wh))
+    return _recover(wh, feeds)
+
+
+def purge_old_versions(spark, folder):
+    """Rows of every stored table, and rows left in its files, after a refresh on top of earlier loads and a purge."""
+    wh = _new_store(spark, "purge")
+    feeds = Feeds.from_folder(spark, folder)
+    ingest.ingest_all(wh, feeds, AuditLog(wh))
+    build.publish_marts(wh, ingest.ingest_all(wh, feeds, AuditLog(wh)))
+    wh.purge()
+    return published.storage_counts(wh)
+
+
+def profile_tables(spark, folder):
+    """A profile of all tables, published by one session and read by name in another."""
+    wh = refreshed_store(spark, folder)
+    published.publish_names(Warehouse(spark.newSession(), wh.root))
+    return published.profile_tables(spark)
+
+
+def load_diff(spark, folder):
+    session.configure(spark)
+    return history.load_diff(Feeds.from_folder(spark, folder))
+
+
+def product_price_history(spark, folder):
+    return history.product_price_history(_feed(spark, folder, "product_feed"))
+
+
 # -- reports ---------------------------------------------------------------------------
 
 def top_products(spark, folder, k: int = 10):
@@ -285,6 +325,10 @@ def orphan_cart_lines(spark, folder):
     return reports.orphan_cart_lines(raw.products, raw.carts, raw.cart_items, raw.users)
 
 
+def also_bought(spark, folder, k: int = 5):
+    return reports.also_bought(_raw(spark, folder).cart_items, k)
+
+
 def load_health(spark, folder):
     return reports.load_health(_feed(spark, folder, "ingestion_log"))
 
@@ -318,29 +362,26 @@ def approx_cart_value_quantiles(spark, folder):
 
 # -- continuous loads ----------------------------------------------------------------
 
-def _stream_store(spark: SparkSession) -> Warehouse:
-    session.configure(spark)
-    return Warehouse(spark, session.new_storage_root(spark, "stream"))
 
 
 def stream_product_ingest(spark, folder):
     from retail_marts.streaming import ingest as streaming
-    return streaming.stream_products(spark, folder, _stream_store(spark))
+    return streaming.stream_products(spark, folder, _new_store(spark, "stream"))
 
 
 def stream_cart_ingest(spark, folder):
     from retail_marts.streaming import ingest as streaming
-    return streaming.stream_carts(spark, folder, _stream_store(spark))
+    return streaming.stream_carts(spark, folder, _new_store(spark, "stream"))
 
 
 def stream_user_ingest(spark, folder):
     from retail_marts.streaming import ingest as streaming
-    return streaming.stream_users(spark, folder, _stream_store(spark))
+    return streaming.stream_users(spark, folder, _new_store(spark, "stream"))
 
 
 def stream_load_health(spark, folder):
     from retail_marts.streaming.load_health import stream_load_health as run
-    return run(spark, folder, _stream_store(spark))
+    return run(spark, folder, _new_store(spark, "stream"))
 
 
 

@@ -32,13 +32,13 @@ def _too_long(limits: dict[str, int]) -> Column:
 
 
 def _violations(feed: DataFrame, name: str, unit: str, rules: Column) -> DataFrame:
-    return (
-        feed.select(
-            F.lit(name).alias("feed"), F.col(unit).alias("unit_id"), "seq",
-            F.col("id").alias("record_id"), F.explode(rules).alias("rule"),
-        )
-        .distinct()
-    )
+    """One row per distinct record and rule; records are told apart by all their columns."""
+    if "password" in feed.columns:
+        feed = feed.withColumn("password", F.sha2("password", 256))
+    offending = feed.withColumn("_rules", rules).where(F.size("_rules") > 0).distinct()
+    return offending.select(
+        F.lit(name).alias("feed"), F.col(unit).alias("unit_id"), "seq",
+        F.col("id").alias("record_id"), F.explode("_rules").alias("rule"))
 
 
 def product_rules() -> Column:

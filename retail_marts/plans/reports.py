@@ -213,7 +213,8 @@ def _duplicates(feed: DataFrame, name: str, unit: str, ignore: list[str]) -> Dat
 
 
 def feed_duplicates(products: DataFrame, carts: DataFrame, users: DataFrame) -> DataFrame:
-    """Records delivered more than once within one load or envelope."""
+    """Records delivered more than once within one load or envelope. Passwords are compared by their digests."""
+    users = users.withColumn("password", F.sha2("password", 256))
     return union_all([
         _duplicates(products, "product_feed", "load_id", ["seq", "fetched_at"]),
         _duplicates(carts, "cart_feed", "load_id", ["seq", "fetched_at"]),
@@ -232,10 +233,10 @@ QUANTILE_ACCURACY = 10_000
 CART_VALUE_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct(column: str) -> Column:
+def approx_distinct(column: str | Column) -> Column:
     """Estimated number of distinct non-NULL values; mergeable HLL sketch, 0 when none."""
     return F.coalesce(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K)), F.lit(0)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column) if isinstance(column, str) else column, HLL_LG_K)), F.lit(0)
     ).cast("long")
 
 
@@ -267,3 +268,26 @@ def approx_cart_value_quantiles(raw_carts: DataFrame) -> DataFrame:
         F.col("q.quantile").cast("double").alias("quantile"),
         F.col("q.value").cast("decimal(12,2)").alias("value"),
     )
+
+
+# -- baskets -------------------------------------------------------------------------
+
+def also_bought(raw_cart_items: DataFrame, k: int = 5) -> DataFrame:
+    """Per product, the ``k`` other products found in most of its carts.
+
+    Each cart gives its pairs once, and pairs are counted before they are shuffled. A product sold
+    in very many carts has a row per partner by then, of which each task passes on ``k``.
+    """
+    baskets = raw_cart_items.where(F.col("product_id").isNotNull()).groupBy("cart_id").agg(F.collect_set("product_id").alias("products"))
+    first = baskets.select("products", F.explode("products").alias("product_id"))
+    later = F.filter("products", lambda other: other > F.col("product_id"))
+    pairs = first.select("product_id", F.explode(later).alias("other_product_id")).groupBy("product_id", "other_product_id").agg(
+        F.count(F.lit(1)).alias("shared_carts"))
+    both = F.array(F.struct(F.col("product_id").alias("a"), F.col("other_product_id").alias("b")),
+                   F.struct(F.col("other_product_id").alias("a"), F.col("product_id").alias("b")))
+    sides = pairs.select("shared_carts", F.inline(both))
+    best = Window.partitionBy("a").orderBy(F.desc("shared_carts"), "b")
+    top = sides.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    carts = first.groupBy("product_id").agg(F.count(F.lit(1)).alias("carts"))
+    return top.join(carts, F.col("a") == F.col("product_id")).select(
+        "product_id", "position", F.col("b").alias("other_product_id"), "shared_carts", (F.col("shared_carts") / F.col("carts")).alias("share"))

@@ -1,5 +1,5 @@
 -- check constraints
-SELECT DISTINCT * FROM (
+SELECT * FROM (
     SELECT 'product_feed' AS feed, load_id AS unit_id, seq, id AS record_id, unnest(list_filter([
         CASE WHEN id IS NULL THEN 'key_null' END,
         CASE WHEN length(title) > 255 OR length(category) > 255 OR length(brand) > 255 OR length(sku) > 255
@@ -10,7 +10,7 @@ SELECT DISTINCT * FROM (
                OR (stock IS NOT NULL AND try_cast(stock AS INTEGER) IS NULL)
                OR (weight IS NOT NULL AND try_cast(try_cast(cast(weight AS VARCHAR) AS DECIMAL(38,0)) AS INTEGER) IS NULL)
              THEN 'out_of_range' END], lambda x: x IS NOT NULL)) AS rule
-    FROM product_feed
+    FROM (SELECT DISTINCT * FROM product_feed)
     UNION ALL
     SELECT 'cart_feed', load_id, seq, id, unnest(list_filter([
         CASE WHEN id IS NULL THEN 'key_null' END,
@@ -26,7 +26,7 @@ SELECT DISTINCT * FROM (
                    OR (x.discount_percentage IS NOT NULL AND try_cast(cast(x.discount_percentage AS VARCHAR) AS DECIMAL(5,2)) IS NULL)
                    OR (x.quantity IS NOT NULL AND try_cast(x.quantity AS INTEGER) IS NULL))) > 0
              THEN 'out_of_range' END], lambda x: x IS NOT NULL))
-    FROM cart_feed
+    FROM (SELECT DISTINCT * FROM cart_feed)
     UNION ALL
     SELECT 'user_feed', envelope_id, seq, id, unnest(list_filter([
         CASE WHEN id IS NULL THEN 'key_null' END,
@@ -36,5 +36,5 @@ SELECT DISTINCT * FROM (
         CASE WHEN birth_date IS NOT NULL AND NOT coalesce(
                   regexp_full_match(birth_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
                   AND try_cast(birth_date AS DATE) IS NOT NULL, false) THEN 'bad_date' END], lambda x: x IS NOT NULL))
-    FROM user_feed
+    FROM (SELECT DISTINCT * FROM user_feed)
 )

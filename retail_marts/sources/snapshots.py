@@ -20,35 +20,39 @@ from retail_marts.sources.warehouse import Warehouse
 _USER_RECORD = T.StructType([f for f in schemas.USER_FEED.fields if f.name not in ("envelope_id", "seq")])
 
 
-def _api_name(name: str) -> str:
+def api_name(name: str) -> str:
     first, *others = name.split("_")
     return first + "".join(o.capitalize() for o in others)
 
 
-def _in_both_spellings(record: T.StructType) -> T.StructType:
-    fields = []
-    for f in record.fields:
-        kind = _in_both_spellings(f.dataType) if isinstance(f.dataType, T.StructType) else f.dataType
-        fields += [T.StructField(name, kind) for name in dict.fromkeys((_api_name(f.name), f.name))]
-    return T.StructType(fields)
+def either_spelling(kind: T.DataType) -> T.DataType:
+    """A record's type with each field under the feed's name and under that of the API, nested ones too."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(either_spelling(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    return T.StructType([
+        T.StructField(name, either_spelling(f.dataType)) for f in kind.fields for name in dict.fromkeys((api_name(f.name), f.name))])
 
 
-def _feed_fields(record: Column, wanted: T.StructType) -> list[Column]:
+def _renamed(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*feed_fields(value, kind)))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+        return F.transform(value, lambda x: _renamed(x, kind.elementType))
+    return value
+
+
+def feed_fields(record: Column, wanted: T.StructType) -> list[Column]:
     """The fields of ``record`` under the feed's names, whichever spelling they came in."""
-    found = []
-    for f in wanted.fields:
-        value = F.coalesce(record[_api_name(f.name)], record[f.name])
-        if isinstance(f.dataType, T.StructType):
-            value = F.when(value.isNotNull(), F.struct(*_feed_fields(value, f.dataType)))
-        found.append(value.alias(f.name))
-    return found
+    return [_renamed(F.coalesce(record[api_name(f.name)], record[f.name]), f.dataType).alias(f.name) for f in wanted.fields]
 
 
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("extracted_at", T.TimestampType()),
     T.StructField("total_users", T.LongType()),
-    T.StructField("users", T.ArrayType(_in_both_spellings(_USER_RECORD))),
+    T.StructField("users", T.ArrayType(either_spelling(_USER_RECORD))),
 ])
 
 
@@ -77,7 +81,7 @@ def read_envelopes(spark: SparkSession, path: str, first_envelope_id: int = 1) -
     numbers = docs.select("file").distinct().select("file", (position + F.lit(first_envelope_id)).cast("long").alias("envelope_id"))
     numbered = docs.join(numbers, "file")
     users = numbered.select("envelope_id", F.posexplode("users").alias("seq", "u")).select(
-        "envelope_id", F.col("seq").cast("long").alias("seq"), *_feed_fields(F.col("u"), _USER_RECORD))
+        "envelope_id", F.col("seq").cast("long").alias("seq"), *feed_fields(F.col("u"), _USER_RECORD))
     manifests = numbered.select(
         "envelope_id", F.lit(None).cast("long").alias("load_id"), "source", "extracted_at", "total_users")
     return users.select(*[f.name for f in schemas.USER_FEED.fields]), manifests

@@ -144,10 +144,11 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         entry = self.tables().get(name)
-        return None if entry is None else self._load(entry, self._folders(entry), schema)
+        return None if entry is None else self._load(entry, self.folders(entry), schema)
 
     @staticmethod
-    def _folders(entry: dict) -> list[str]:
+    def folders(entry: dict) -> list[str]:
+        """The folders that hold a table's current rows."""
         return list(entry["buckets"].values()) if "buckets" in entry else [entry["path"]]
 
     def path(self, name: str) -> str | None:
@@ -160,9 +161,9 @@ class Warehouse:
 
         Returns how many were deleted. Current versions are never touched, so a purge that is cut
         off leaves every table readable, and the next one goes on. A reader that still holds an
-        older version of a table loses it; open tables anew after a purge.
+        older version of a table loses it; open tables anew after a purge. Don't purge during a load.
         """
-        needed = {folder for entry in self.tables().values() for folder in self._folders(entry)}
+        needed = {folder for entry in self.tables().values() for folder in self.folders(entry)}
         deleted = 0
         for folder in sorted(_written.get(self.root, ())):
             inside = {path for path in needed if path == folder or path.startswith(folder + "/")}
@@ -174,9 +175,9 @@ class Warehouse:
                 children = [str(status.getPath().toString()) for status in self._fs.listStatus(self._Path(folder)) if status.isDirectory()]
                 names = {path.rsplit("/", 1)[1] for path in inside}
                 old = [path for path in children if path.rsplit("/", 1)[1] not in names]
-            else:
-                _written[self.root].discard(folder)
             deleted += sum(bool(self._fs.delete(self._Path(path), True)) for path in old)
+            if not inside:
+                _written[self.root].discard(folder)
         return deleted
 
     def stored_files(self, name: str) -> DataFrame | None:
