@@ -21,6 +21,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -59,11 +60,13 @@ def _member(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def _record(page: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page: int, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     fields = {
         "WARC-Type": kind,
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page} {url}')}>",
+        "WARC-Date": date,
+        "Content-Type": "text/html; charset=utf-8",
         "WARC-Target-URI": re.sub(r"\s", "%20", url),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Page-ID": page,
@@ -101,6 +104,8 @@ class _Writer:
 
 
 def _archived(root: str):
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")  # the same in every record of a run
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = _Writer(root, ".warc.gz")
         for batch in batches:
@@ -108,7 +113,7 @@ def _archived(root: str):
             for page, url, html, digest, first in zip(*(batch[c] for c in ("page", "url", "html", "digest", "first")), strict=True):
                 payload, first = (html.as_py() or "").encode("utf-8", "surrogatepass"), first.as_py()
                 refers_to = first if first is not None and first != page.as_py() else None
-                rows.append((url_key(url.as_py()), page.as_py(), *writer.add(_record(page.as_py(), url.as_py() or "", payload, digest.as_py(), refers_to))))
+                rows.append((url_key(url.as_py()), page.as_py(), *writer.add(_record(page.as_py(), url.as_py() or "", payload, digest.as_py(), refers_to, date))))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["key", "page", "file", "at", "size"])
         writer.close()

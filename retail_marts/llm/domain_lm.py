@@ -1,14 +1,16 @@
 """Cross-entropy difference: how much more a text reads like a target domain than like the web.
 
-Two bigram models, matched in everything but the texts they count, share one vocabulary: all
-words of the corpus. A text's score is the mean, over its tokens, of the loss under the
-background model less the loss under the target model; higher is closer to the target.
-
-Words and pairs found in a single text say nothing about any other. They are left out of the
-models: such words count as one class, and after an unknown pair the word alone is judged.
-All others stay, however many there are, in a table spread over the cluster. Texts meet it in
-a join on their own counted grams. The commonest grams, a bounded number, are sent to every
-task instead, so that no task of the join gets a large share of the rows.
+Two models, matched in everything but the texts they count, share one vocabulary: all words
+and pairs of neighbours of the corpus. The loss of a token under either model mixes that of the
+word and that of the pair it ends. A text's score is the mean, over its tokens, of the loss
+under the background model less the loss under the target model; higher is closer to the target.
+
+Since losses are mixed, and not probabilities, each word and pair ("gram") adds a weight that
+follows from its own two counts. Grams found in a single text say nothing about any other and
+count as one unknown word or pair. All others stay, however many there are, in a table spread
+over the cluster. Texts meet it in a join on their own counted grams. The commonest grams, a
+bounded number, are sent to every task instead, so that no task of the join gets a large share
+of the rows.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm.tables import batches_of, stored
 
-MIX = 0.7  # weight of the bigram against the single word
+MIX = 0.5  # weight of the pair's loss against that of the word
 COMMON = 1 << 19  # a gram is common if it makes up this part of all tokens
-SPREAD = 1 << 12  # pairs of a word that makes up more than this part of all tokens are salted
-START, ANY = np.uint64(0), np.uint64(1)  # ids of the start of a text and of any word at all
+START = np.uint64(0)  # stands before the first word
+TOTAL = 0  # the gram under which all tokens are counted
 LAST = np.uint64(2**64 - 1)  # ends the list of common grams, so that every search in it finds a place
 _WORD = re.compile(r"\w+|[^\w\s]")
 PIECE = 1 << 20
@@ -65,64 +67,51 @@ def _encode(text: str, ids: _Ids) -> np.ndarray:
     return np.array(found, dtype=np.uint64)
 
 
-def _gram(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One id for a word after another."""
-    h = before * _A
+def _grams(tokens: np.ndarray) -> np.ndarray:
+    """The ids of a text's words, which are even, and of its pairs of neighbours, which are odd."""
+    h = tokens[:-1] * _A
     h ^= h >> _SHIFT
-    h += word
+    h += tokens[1:]
     h *= _B
-    return h ^ (h >> _SHIFT)
+    return np.concatenate(((h ^ (h >> _SHIFT)) | np.uint64(1), tokens[1:] & ~np.uint64(1)))
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each pair of neighbours, also with any word in either place, and the texts that hold it."""
+    """Count each gram, the texts that hold it, and all tokens."""
     ids, held, size = _Ids(), [], 0
     for batch in batches:
         for text, target in zip(batch["text"], batch["target"].to_pylist(), strict=True):
             tokens = _encode(text.as_py() or "", ids)
-            if len(tokens) == 1:
-                continue
-            anything = np.full(len(tokens) - 1, ANY)
-            before = np.concatenate((tokens[:-1], anything, tokens[:-1], anything[:1]))
-            word = np.concatenate((tokens[1:], tokens[1:], anything, anything[:1]))
-            gram, at, n = np.unique(_gram(before, word), return_index=True, return_counts=True)
-            n[at == len(before) - 1] = len(tokens) - 1
-            held.append((before[at], word[at], n, n * target))
+            gram, n = np.unique(_grams(tokens), return_counts=True)
+            held.append((np.append(gram, np.uint64(TOTAL)), np.append(n, len(tokens) - 1), target))
             size += len(gram)
-            if size > PIECE:
+            if size > 2 * PIECE:
                 yield from batches_of(_summed(held))
                 held, size = [], 0
     if held:
         yield from batches_of(_summed(held))
 
 
-def _summed(held: list[tuple[np.ndarray, ...]]) -> dict:
-    """One row for each pair, in the order of the first word: so the shuffle files compress well."""
-    before, word, background, target = (np.concatenate(x) for x in zip(*held, strict=True))
-    order = np.lexsort((word, before))
-    before, word = before[order], word[order]
-    first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+def _summed(held: list[tuple[np.ndarray, np.ndarray, bool]]) -> dict:
+    gram, background = (np.concatenate(x) for x in list(zip(*held, strict=True))[:2])
+    target = background * np.repeat([t for *_, t in held], [len(g) for g, *_ in held])
+    order = np.argsort(gram)
+    gram = gram[order]
+    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
     return {
-        "before": before[first].view(np.int64),
-        "word": word[first].view(np.int64),
+        "gram": gram[first].view(np.int64),
         "texts": np.diff(np.append(first, len(order))),
         "background": np.add.reduceat(background[order], first),
         "target": np.add.reduceat(target[order], first),
     }
 
 
-def _with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        before, word = (batch[c].to_numpy().view(np.uint64) for c in ("before", "word"))
-        yield batch.append_column("gram", pa.array(_gram(before, word).view(np.int64)))
-
-
 @dataclass
 class DomainModel:
     """What each gram adds to a text's gain.
 
     ``common`` holds the ids of the commonest grams, in order, and ``weights`` what they add;
-    ``others`` is a table (gram, weight) of all others. ``base`` is the gain of an unknown word.
+    ``others`` is a table (gram, weight) of all others. ``base`` is the gain of a token of unknown grams.
     """
 
     common: np.ndarray
@@ -131,55 +120,36 @@ class DomainModel:
     base: float
 
 
-def _with_counts(pairs: DataFrame, singles: DataFrame, column: str, other: str, total: int) -> DataFrame:
-    """Join the counts of the single words in ``column``; the pairs of a common word are dealt by their other word."""
-    copies = F.floor(F.col("n") * SPREAD / max(total, 1)).cast("long") + 1
-    singles = singles.withColumn("copies", copies)
-    common = F.broadcast(singles.where("copies > 1").select(column, "copies"))
-    salt = F.pmod(F.col(other), F.coalesce("copies", F.lit(1)))
-    dealt = singles.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies", "n")
-    return pairs.join(common, column, "left").withColumn("salt", salt).drop("copies").join(dealt, [column, "salt"]).drop("salt")
-
-
 def fit(texts: DataFrame) -> DomainModel:
     """Count both models over ``texts`` (text, target boolean: belongs to the target domain).
 
-    All texts count for the background. Without target texts, the target model takes all words
+    All texts count for the background. Without target texts, the target model takes all grams
     for equally likely.
     """
     marked = texts.select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    rows = marked.mapInArrow(_gram_counts, "before long, word long, texts long, background long, target long")
-    sums = [F.sum(c).alias(c) for c in ("texts", "background", "target")]
-    any_before, any_word = F.col("before") == int(ANY), F.col("word") == int(ANY)
-    counts = rows.groupBy("before", "word").agg(*sums).where((F.col("texts") > 1) | (any_before & any_word))
-    counts = counts.drop("texts").mapInArrow(_with_grams, "before long, word long, background long, target long, gram long")
-    counts = stored(counts, "grams")
-
-    whole = counts.where(any_before & any_word).agg(F.sum("background"), F.sum("target")).first()
-    total = [n or 0 for n in whole]
-    words = counts.where(any_before & ~any_word)
-    size, *known = (n or 0 for n in words.agg(F.count("word"), F.sum("background"), F.sum("target")).first())
-
-    def alone(n: Column, model: int) -> Column:
-        return (n + 0.5) / (total[model] + 0.5 * (size + 1))
-
-    rare = [(total[m] - known[m] + 0.5) / (total[m] + 0.5 * (size + 1)) for m in (0, 1)]
-    base = float(np.log(rare[1] / rare[0]))
-    gain = F.log(alone(F.col("target"), 1) / alone(F.col("background"), 0))
-    single = words.select("gram", F.col("background").alias("n"), (gain - base).alias("weight"))
-
-    before = counts.where(any_word & ~any_before).select("before", F.col("background").alias("n"), F.col("background").alias("before_0"), F.col("target").alias("before_1"))
-    after = words.select("word", F.col("background").alias("n"), F.col("background").alias("word_0"), F.col("target").alias("word_1"))
-    pairs = _with_counts(counts.where(~any_before & ~any_word), before, "before", "word", total[0])
-    pairs = _with_counts(pairs, after, "word", "before", total[0])
-
-    def likely(model: int, n: str) -> Column:
-        seen = F.col(f"before_{model}")
-        mix = F.when(seen > 0, MIX).otherwise(0.0)
-        return mix * F.col(n) / F.greatest(seen, F.lit(1)) + (1 - mix) * alone(F.col(f"word_{model}"), model)
-
-    more = F.log(likely(1, "target") / likely(0, "background")) - F.log(alone(F.col("word_1"), 1) / alone(F.col("word_0"), 0))
-    weights = stored(single.unionAll(pairs.select("gram", F.col("background").alias("n"), more.alias("weight"))), "weights")
+    rows = marked.mapInArrow(_gram_counts, "gram long, texts long, background long, target long")
+    counts = rows.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("texts", "background", "target")])
+    is_total = F.col("gram") == TOTAL
+    counts = stored(counts.where((F.col("texts") > 1) | is_total).drop("texts"), "grams")
+    total = list(counts.where(is_total).select("background", "target").first() or (0, 0))
+    is_pair = F.col("gram").bitwiseAND(F.lit(1)) == 1
+    counts = counts.where(~is_total)
+    known = {r["pair"]: r for r in counts.groupBy(is_pair.alias("pair")).agg(F.count("gram").alias("size"), F.sum("background").alias("background"), F.sum("target").alias("target")).collect()}
+
+    def gain(pair: bool, background, target, log):
+        """How much likelier a gram with these counts is under the target model."""
+        size = known[pair]["size"] + 1 if pair in known else 1
+        return log((target + 0.5) / (background + 0.5)) - float(np.log((total[1] + 0.5 * size) / (total[0] + 0.5 * size)))
+
+    def unknown(pair: bool) -> float:
+        seen = (known[pair]["background"], known[pair]["target"]) if pair in known else (0, 0)
+        return float(gain(pair, total[0] - seen[0], total[1] - seen[1], np.log))
+
+    def weight(pair: bool) -> Column:
+        return (MIX if pair else 1 - MIX) * (gain(pair, F.col("background"), F.col("target"), F.log) - unknown(pair))
+
+    base = MIX * unknown(True) + (1 - MIX) * unknown(False)
+    weights = counts.select("gram", F.col("background").alias("n"), F.when(is_pair, weight(True)).otherwise(weight(False)).alias("weight"))
     is_common = F.col("n") * COMMON >= total[0]
     common = weights.where(is_common).select("gram", "weight").toArrow()  # at most two grams for each part of the tokens
     ids = common["gram"].to_numpy().view(np.uint64)
@@ -201,13 +171,12 @@ def score_texts(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", tex
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py() or ""
                 tokens = _encode(text, ids)
-                before, word = tokens[:-1], tokens[1:]
-                gram, n = np.unique(np.concatenate((_gram(before, word), _gram(np.full(len(word), ANY), word))), return_counts=True)
+                gram, n = np.unique(_grams(tokens), return_counts=True)
                 at = np.searchsorted(common, gram)
                 found = common[at] == gram
                 gain = float(n[found] @ weights[at[found]])
                 row = _hash(f"{doc} {text}")
-                held.append((row, doc, gain, len(word), gram[~found], n[~found]))
+                held.append((row, doc, gain, len(tokens) - 1, gram[~found], n[~found]))
                 size += len(held[-1][4])
                 if size > PIECE:
                     yield from batches_of(_document_rows(held))
@@ -218,7 +187,8 @@ def score_texts(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = texts.mapInArrow(run, "row long, doc_id long, gram long, n long, gain double")
     is_text = F.col("gain").isNotNull()
-    met = rows.join(model.others, "gram", "left").where(is_text | F.col("weight").isNotNull())
+    # Each task keeps its part of the model as a hash table, so the many grams of the texts aren't sorted.
+    met = rows.join(model.others.hint("shuffle_hash"), "gram", "left").where(is_text | F.col("weight").isNotNull())
     # Rows with the same id and text are one group, and each of them gets its result.
     sums = met.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.count("gain").alias("rows"), F.sum(F.when(is_text, F.col("n"))).alias("n"), F.sum(F.coalesce("gain", F.col("n") * F.col("weight"))).alias("gain")

@@ -7,8 +7,7 @@ frequencies. A phrase is looked up from its rarest terms: their postings, each m
 by the term's offset in the phrase, must meet at one start. What is left is compared with
 the text itself. All of it is DataFrame work.
 
-Words are runs of letters, digits and characters beyond ASCII; A-Z count as a-z. The index
-folds case beyond ASCII as well, which only adds candidates.
+Words are runs of letters, digits and characters beyond ASCII; A-Z, and no others, count as a-z.
 """
 
 from __future__ import annotations
@@ -30,6 +29,11 @@ def _words(text: Column) -> Column:
     return F.split(F.concat(F.lit(_EDGE + " "), F.coalesce(text, F.lit("")), F.lit(" " + _EDGE)), _BREAKS)
 
 
+def _lowered(text: Column) -> Column:
+    """A-Z, and nothing else, in lower case; the faster function does for texts of ASCII alone."""
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+
+
 def _folded(words: Column) -> Column:
     """Words with A-Z, and nothing else, in lower case, joined by blanks."""
     return F.translate(F.array_join(words, " "), _UPPER, _LOWER)
@@ -52,7 +56,7 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
 
 def phrase_terms(phrases: DataFrame) -> DataFrame:
     """Each term of each phrase with its offset: phrase_id, size, offset, term."""
-    return phrases.select("phrase_id", "size", F.posexplode(F.split(F.lower("phrase"), " ")).alias("offset", "term"))
+    return phrases.select("phrase_id", "size", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -62,7 +66,7 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
     """
     edge = terms.sparkSession.range(1).select(F.lit(_EDGE).alias("term"))
     wanted = stored(terms.select("term").unionAll(edge).distinct().coalesce(1), "terms")  # stored, so Spark knows its size
-    lowered = docs.select(ordered_id(id_col).alias("doc"), F.hash(F.col(text_col)).alias("tag"), F.lower(text_col).alias("text"))
+    lowered = docs.select(ordered_id(id_col).alias("doc"), F.hash(F.col(text_col)).alias("tag"), _lowered(F.col(text_col)).alias("text"))
     places = lowered.select("doc", "tag", F.posexplode(_words(F.col("text"))).alias("pos", "term"))
     return stored(places.join(wanted, "term").select("doc", "tag", "term", "pos"), "postings")
 
@@ -144,7 +148,7 @@ def find_test_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 
 
 def drop_test_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """The rows, with all their columns, whose text holds no passage of a test item."""
+    """The rows, with all their columns, whose text holds no passage of a test item; null texts stay."""
     phrases = stored(item_windows(items, window=window), "phrases")
     index = build_index(docs, phrase_terms(phrases), id_col, text_col)
     doc, tag = fresh_name(docs, "doc"), fresh_name(docs, "tag")

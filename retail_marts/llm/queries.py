@@ -98,7 +98,7 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like those labelled good than like all of them."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    model = domain_lm.fit(documents.join(good, "doc_id", "left"))
+    model = domain_lm.fit(stored(documents.join(good, "doc_id", "left").select("text", "target"), "marked"))
     return domain_lm.score_texts(documents, model)
 
 

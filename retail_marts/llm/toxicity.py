@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.llm.tables import stored
+from retail_marts.llm.tables import batches_of, stored
 
 # Letters of other scripts, digits and signs that stand in for Latin letters.
 LOOKALIKES = {
@@ -64,6 +64,9 @@ class Lexicon:
     slope: float = 1.0
     offset: float = -1.0
 
+    def scores(self, densities: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.offset + self.slope * densities, -500, 500)))
+
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.terms.items():
@@ -87,31 +90,33 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     return float(np.log1p(100 * max(total, 0.0) / max(words, 10)))
 
 
-def _terms_in(wanted: frozenset[str] | None):
-    """Word beginnings of each text with what stands before them, or only whether wanted ones occur."""
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word beginnings with a hash of the word before them."""
+    for batch in batches:
+        seen: set[tuple[str, int]] = set()
+        for text in batch["text"]:
+            for piece in _pieces(text.as_py() or ""):
+                words = piece.split()
+                for before, word in zip(["", *words], words, strict=False):
+                    context = xxhash.xxh3_64_intdigest(before) >> 1
+                    seen.update((word[:n], context) for n in range(SHORTEST, min(len(word), LONGEST) + 1))
+        yield from _counted(seen)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: set[tuple[str, int]] = set()
-            counts: Counter[str] = Counter()
-            for text in batch["text"]:
-                own = set()
-                for piece in _pieces(text.as_py() or ""):
-                    words = piece.split()
-                    if wanted is None:
-                        for before, word in zip(["", *words], words, strict=False):
-                            context = xxhash.xxh3_64_intdigest(before) >> 1
-                            seen.update((word[:n], context) for n in range(SHORTEST, min(len(word), LONGEST) + 1))
-                    else:
-                        own.update(word[:n] for word in set(words) for n in range(SHORTEST, min(len(word), LONGEST) + 1))
-                if wanted is not None:
-                    counts.update(own & wanted)
-            rows = list(seen) if wanted is None else list(counts.items())
-            if rows:
-                term, n = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n, pa.int64())], ["term", "n"])
 
-    return run
+def _texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word beginnings with the number of texts that hold them."""
+    for batch in batches:
+        counts: Counter[str] = Counter()
+        for text in batch["text"]:
+            words = {word for piece in _pieces(text.as_py() or "") for word in piece.split()}
+            counts.update({word[:n] for word in words for n in range(SHORTEST, min(len(word), LONGEST) + 1)})
+        yield from _counted(counts.items())
+
+
+def _counted(rows) -> Iterator[pa.RecordBatch]:
+    if rows:
+        term, n = zip(*rows, strict=True)
+        yield from batches_of({"term": pa.array(term), "n": pa.array(n, pa.int64())})
 
 
 def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", limit: int = LABELLED) -> Lexicon:
@@ -119,23 +124,22 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     A term is a word beginning that follows many different words in toxic texts and is
     rare in clean ones, made as long as it can be without losing places. Rows without text
-    or label are ignored. Without toxic rows the lexicon is empty.
+    or label are ignored. Where no term can be learned, as without toxic rows, the lexicon is
+    empty and all texts score as clean.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null")
     parts = (rows.where(F.col("label") == n).select("text").orderBy(F.xxhash64("text")).limit(limit).repartition(8) for n in (1, 0))
     toxic, clean = (stored(part, "labelled") for part in parts)
-    contexts = toxic.mapInArrow(_terms_in(None), "term string, n long").groupBy("term").agg(F.count_distinct("n").alias("places"))
-    support = {r["term"]: r["places"] for r in contexts.where(F.col("places") >= LEAST_CONTEXTS).collect()}
-    counted = {}
-    for name, part in (("toxic", toxic), ("clean", clean)):
-        counts = part.mapInArrow(_terms_in(frozenset(support)), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-        counted[name] = {r["term"]: r["n"] for r in counts.collect()}, part.count()
-    (in_toxic, n_toxic), (in_clean, n_clean) = counted["toxic"], counted["clean"]
-
-    def weight(term: str) -> float:
-        return float(np.log((in_toxic.get(term, 0) + 0.5) / (n_toxic + 1)) - np.log((in_clean.get(term, 0) + 0.5) / (n_clean + 1)))
-
-    strong = {t for t in support if in_toxic.get(t, 0) >= LEAST_TEXTS and weight(t) >= 3 and in_clean.get(t, 0) <= 0.1 * in_toxic[t]}
+    n_toxic, n_clean = toxic.count(), clean.count()
+    contexts = toxic.mapInArrow(_contexts, "term string, n long").groupBy("term").agg(F.count_distinct("n").alias("places"))
+    held = [p.mapInArrow(_texts_with, "term string, n long").groupBy("term").agg(F.sum("n").alias(name)) for p, name in ((toxic, "in_toxic"), (clean, "in_clean"))]
+    # Only terms that mark toxic texts leave the cluster.
+    seen = contexts.where(F.col("places") >= LEAST_CONTEXTS).join(held[0].where(F.col("in_toxic") >= LEAST_TEXTS), "term")
+    seen = seen.join(held[1], "term", "left").withColumn("in_clean", F.coalesce("in_clean", F.lit(0)))
+    weight = F.log((F.col("in_toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("in_clean") + 0.5) / (n_clean + 1))
+    marks = (F.col("weight") >= 3) & (F.col("in_clean") <= 0.1 * F.col("in_toxic"))
+    strong = {r["term"]: r for r in seen.withColumn("weight", weight).where(marks).collect()}
+    support = {term: r["places"] for term, r in strong.items()}
     terms = {}
     longer: dict[str, list[str]] = {}
     for t in strong:
@@ -145,8 +149,10 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
             continue
         while best := max((x for x in longer.get(t, []) if support[x] >= 0.9 * support[t]), key=support.get, default=None):
             t = best
-        terms[t] = weight(t)
+        terms[t] = strong[t]["weight"]
     lexicon = Lexicon(terms)
+    if not terms:
+        return lexicon
     lexicon.harmless = _harmless(lexicon, toxic, clean)
     return _scaled(lexicon, toxic, clean)
 
@@ -164,10 +170,8 @@ def _harmless(lexicon: Lexicon, toxic: DataFrame, clean: DataFrame) -> set[str]:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(list(found)), pa.array(list(found.values()), pa.int64())], ["phrase", "n"])
 
-    if not terms:
-        return set()
     each = [p.mapInArrow(phrases, "phrase string, n long").groupBy("phrase").agg(F.sum("n").alias("n")) for p in (clean, toxic)]
-    return {r["phrase"] for r in each[0].where("n >= 3").join(each[1], "phrase", "left_anti").orderBy(F.desc("n"), "phrase").limit(10_000).collect()}
+    return {r["phrase"] for r in each[0].where("n >= 3").join(each[1], "phrase", "left_anti").collect()}
 
 
 def _densities(lexicon: Lexicon, name: str):
@@ -175,9 +179,8 @@ def _densities(lexicon: Lexicon, name: str):
         automaton = lexicon.automaton()
         for batch in batches:
             values = np.array([density(t.as_py() or "", automaton) for t in batch["text"]], dtype=np.float64)
-            scores = 1 / (1 + np.exp(-np.clip(lexicon.offset + lexicon.slope * values, -500, 500)))
             rest = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in rest), pa.array(values if name == "density" else scores)], [*rest, name])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in rest), pa.array(values if name == "density" else lexicon.scores(values))], [*rest, name])
 
     return run
 
@@ -196,7 +199,8 @@ def _scaled(lexicon: Lexicon, toxic: DataFrame, clean: DataFrame) -> Lexicon:
         p = 1 / (1 + np.exp(-np.clip(x @ fitted, -30, 30)))
         step = np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (share * (y - p)) - 1e-3 * fitted)
         fitted = fitted + np.clip(step, -5, 5)
-    lexicon.slope, lexicon.offset = map(float, fitted)
+    if fitted[0] > 0:  # else more terms would make a text look cleaner
+        lexicon.slope, lexicon.offset = map(float, fitted)
     return lexicon
 
 
@@ -207,12 +211,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", te
 
 
 def keep_clean(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose text scores below ``threshold``."""
+    """The rows, with all their columns, whose text scores below ``threshold``; null and empty texts stay."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
-        limit = (np.log(threshold / (1 - threshold)) - lexicon.offset) / lexicon.slope
         for batch in batches:
-            yield batch.filter(pa.array([density(t.as_py() or "", automaton) < limit for t in batch[text_col]], pa.bool_()))
+            densities = np.array([density(t.as_py() or "", automaton) for t in batch[text_col]], dtype=np.float64)
+            yield batch.filter(pa.array(lexicon.scores(densities) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

@@ -142,6 +142,13 @@ def test_test_passages_match_a_plain_search(spark, docs):
     assert phrase_index.find_test_passages(docs, table.limit(0)).where("contaminated").count() == 0
 
 
+def test_only_ascii_capitals_are_folded(spark):
+    # Lower-casing would turn the first word's last letter into another one, depending on the sign behind it.
+    docs = spark.createDataFrame([(1, "x ΟΔΟΣ.ΑΒΓ ABC"), (2, "οδοσ αβγ abc")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "ΟΔΟΣ ΑΒΓ abc")], "item_id long, text string")
+    assert {r.doc_id: r.n_hit for r in phrase_index.find_test_passages(docs, items).collect()} == {1: 3, 2: 0}
+
+
 def test_terms_near_each_other_in_any_order(spark):
     texts = spark.createDataFrame([(1, "red x green y blue"), (2, "blue green red"), (3, "red a b c d e green blue"), (4, "red green")], "doc_id long, text string")
     phrases = phrase_index.item_windows(spark.createDataFrame([(1, "red green blue")], "item_id long, text string"))

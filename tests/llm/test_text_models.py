@@ -1,8 +1,11 @@
 """Scores, encodings, archives and conversations on small rows made up for the test."""
 
 import hashlib
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +43,15 @@ def test_rare_insults_stay_when_many_texts_are_labelled(spark):
     assert {"zorkel", "quimbat"} <= set(lexicon.terms)
 
 
+def test_labels_without_a_learnable_term_mark_no_text(spark):
+    rows = [(prose(20), int(n == 0)) for n in range(6)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([(n, t) for n, (t, _) in enumerate(rows)] + [(9, None)], "doc_id long, text string")
+    assert not lexicon.terms
+    assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, lexicon).collect())
+    assert toxicity.keep_clean(docs, lexicon).count() == 7
+
+
 def test_harmless_phrases_cancel_a_term():
     lexicon = toxicity.Lexicon({"zorkel": 5.0}, {"zorkel valley"})
     automaton = lexicon.automaton()
@@ -83,6 +95,38 @@ def test_domain_scores_prefer_the_target(spark):
     assert found[3] == found[4] == (0, None)
 
 
+@pytest.mark.parametrize("common", [1, 1 << 19])
+def test_domain_scores_equal_a_plain_version(spark, monkeypatch, common):
+    monkeypatch.setattr(domain_lm, "COMMON", common)
+    rows = [(prose(rng.randint(1, 30)) + f" only{n}", n % 4 == 0) for n in range(80)] + [("", True), (None, None)]
+
+    def grams(text):
+        words = re.findall(r"\w+|[^\w\s]", (text or "").lower())
+        return list(zip(["", *words], words)), words
+
+    counts, held = [Counter(), Counter()], Counter()
+    for text, target in rows:
+        found = [(kind, g) for kind, part in enumerate(grams(text)) for g in part]
+        held.update(set(found))
+        for model in counts[: 2 if target else 1]:
+            model.update(found)
+    total = [sum(n for (kind, _), n in model.items() if kind) for model in counts]
+    known = [[g for g in held if g[0] == kind and held[g] > 1] for kind in (0, 1)]
+
+    def loss(model, gram):
+        kind, unknown = gram[0], total[model] - sum(counts[model][g] for g in known[gram[0]])
+        n = counts[model][gram] if held[gram] > 1 else unknown
+        return -math.log((n + 0.5) / (total[model] + 0.5 * (len(known[kind]) + 1)))
+
+    tests = [rows[0][0], rows[3][0] + " " + prose(9), "entirely unseen words"]
+    model = domain_lm.fit(spark.createDataFrame(rows, "text string, target boolean"))
+    docs = spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string")
+    for row in domain_lm.score_texts(docs, model).collect():
+        pairs, words = grams(tests[row.doc_id])
+        gains = [sum(0.5 * (loss(0, g) - loss(1, g)) for g in ((0, pair), (1, word))) for pair, word in zip(pairs, words, strict=True)]
+        assert row.gain == pytest.approx(sum(gains) / len(gains))
+
+
 @pytest.mark.parametrize("common", [1, 1 << 19])
 def test_domain_scores_tell_rare_words_apart(spark, monkeypatch, common):
     monkeypatch.setattr(domain_lm, "COMMON", common)  # with 1, nearly all grams are met in the join
