@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ TOTAL = 0  # the gram under which all tokens are counted
 LAST = np.uint64(2**64 - 1)  # ends the list of common grams, so that every search in it finds a place
 _WORD = re.compile(r"\w+|[^\w\s]")
 PIECE = 1 << 20
+ROUNDS = 3  # texts are scored in so many parts; only one part's grams lie on disk at a time
 _A, _B, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(29)
 
 
@@ -185,7 +187,13 @@ def score_texts(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", tex
                 yield from batches_of(_document_rows(held))
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = texts.mapInArrow(run, "row long, doc_id long, gram long, n long, gain double")
+    parts = [texts.where(F.pmod(F.hash("text"), F.lit(ROUNDS)) == n).mapInArrow(run, "row long, doc_id long, gram long, n long, gain double") for n in range(ROUNDS)]
+    scored = [stored(_gains(part, model), "gains") for part in parts]
+    return reduce(DataFrame.unionAll, scored)
+
+
+def _gains(rows: DataFrame, model: DomainModel) -> DataFrame:
+    """Look up the grams of some texts and add up what they give each text."""
     is_text = F.col("gain").isNotNull()
     # Each task keeps its part of the model as a hash table, so the many grams of the texts aren't sorted.
     met = rows.join(model.others.hint("shuffle_hash"), "gram", "left").where(is_text | F.col("weight").isNotNull())
