@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from retail_marts import schemas, session
 from retail_marts.operators import checks, flatten
-from retail_marts.plans import build, data_tests, history, ingest, published, reports
+from retail_marts.plans import build, corrections, customers, data_tests, history, ingest, published, reports
+from retail_marts.plans.cube import sales_cube as _sales_cube
 from retail_marts.plans.recovery import recover_rejected_loads as _recover
 from retail_marts.plans.refresh import REPORT_TABLE, refresh_all as _refresh_all
 from retail_marts.plans.refresh import resume_refresh as _resume_refresh
@@ -245,6 +246,25 @@ def recover_rejected_loads(spark, folder):
     return _recover(wh, feeds)
 
 
+def _loaded_store(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, Feeds]:
+    """A store of its own with the feeds of ``folder`` loaded, for jobs that change it."""
+    wh = _new_store(spark, label)
+    feeds = Feeds.from_folder(spark, folder)
+    ingest.ingest_all(wh, feeds, AuditLog(wh))
+    return wh, feeds
+
+
+def remove_stale_lines(spark, folder):
+    """The cart lines that outlived a shorter re-sent cart, deleted after a refresh."""
+    wh, _ = _loaded_store(spark, folder, "stale-lines")
+    return corrections.remove_stale_lines(wh)
+
+
+def withdraw_load(spark, folder, load_id: int = 6):
+    """The sales fact after a refresh and the withdrawal of one load."""
+    return corrections.withdraw_load(*_loaded_store(spark, folder, "withdrawal"), load_id)
+
+
 def purge_old_versions(spark, folder):
     """Rows of every stored table, and rows left in its files, after a refresh on top of earlier loads and a purge."""
     wh = _new_store(spark, "purge")
@@ -329,6 +349,23 @@ def also_bought(spark, folder, k: int = 5):
     return reports.also_bought(_raw(spark, folder).cart_items, k)
 
 
+def customer_segments(spark, folder):
+    return customers.customer_segments(refreshed_store(spark, folder))
+
+
+def customer_cohorts(spark, folder):
+    raw = _raw(spark, folder)
+    return customers.customer_cohorts(raw.carts, raw.users)
+
+
+def sales_cube(spark, folder):
+    return _sales_cube(_models(spark, folder)["fct_sales"])
+
+
+def freshness_by_feed(spark, folder):
+    return reports.freshness_by_feed(*[_feed(spark, folder, name) for name in ("product_feed", "cart_feed", "user_feed", "user_manifests")])
+
+
 def load_health(spark, folder):
     return reports.load_health(_feed(spark, folder, "ingestion_log"))
 

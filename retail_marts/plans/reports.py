@@ -196,6 +196,27 @@ def freshness_check(
     )
 
 
+def freshness_by_feed(
+    products: DataFrame, carts: DataFrame, users: DataFrame, manifests: DataFrame,
+    as_of: datetime = DEFAULT_AS_OF, max_age_hours: float = DEFAULT_MAX_AGE_HOURS,
+) -> DataFrame:
+    """Per landed feed: time of its latest record by ``as_of``, hours since, and staleness.
+
+    Records of rejected loads count, since they have arrived. This tells a feed that stopped
+    from a load that failed. Customer records have the time of their snapshot.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp")
+    snapshots = manifests.join(users.select("envelope_id"), "envelope_id", "left_semi")
+    times = {"product_feed": products.select("fetched_at"), "cart_feed": carts.select("fetched_at"), "user_feed": snapshots.select("extracted_at")}
+    latest = union_all([
+        df.toDF("at").where(F.col("at") <= as_of_col).agg(F.max("at").alias("latest_at")).select(F.lit(feed).alias("feed"), "latest_at")
+        for feed, df in times.items()])
+    hours = (F.unix_micros(as_of_col) - F.unix_micros("latest_at")).cast("double") / 3.6e9
+    return latest.select(
+        "feed", "latest_at", hours.alias("hours_since"),
+        (F.col("latest_at").isNull() | (hours > F.lit(float(max_age_hours)))).alias("stale"))
+
+
 def check_accepted_values(log: DataFrame) -> DataFrame:
     return accepted_values_failures(log, "status", ACCEPTED_STATUSES)
 
