@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from retail_marts import schemas, session
 from retail_marts.operators import checks, flatten
 from retail_marts.plans import build, corrections, customers, data_tests, history, ingest, published, reports
+from retail_marts.plans.as_sold import sales_as_sold as _sales_as_sold
 from retail_marts.plans.cube import sales_cube as _sales_cube
 from retail_marts.plans.recovery import recover_rejected_loads as _recover
 from retail_marts.plans.refresh import REPORT_TABLE, refresh_all as _refresh_all
@@ -358,6 +359,10 @@ def customer_cohorts(spark, folder):
     return customers.customer_cohorts(raw.carts, raw.users)
 
 
+def sales_as_sold(spark, folder):
+    return _sales_as_sold(refreshed_store(spark, folder), Feeds.from_folder(spark, folder))
+
+
 def sales_cube(spark, folder):
     return _sales_cube(_models(spark, folder)["fct_sales"])
 
