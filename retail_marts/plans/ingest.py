@@ -249,6 +249,14 @@ def _apply_carts(wh, feed, summary, audit, started) -> None:
         )
 
 
+def count_message(declared: Column, held: Column) -> Column:
+    """Why an envelope's count check fails: it must hold records, and as many as it declares. NULL when it passes."""
+    passed = (held > 0) & F.coalesce(declared == held, F.lit(False))
+    return F.when(~passed, F.concat(
+        F.lit("rejected: envelope declares "), F.coalesce(declared.cast("string"), F.lit("no count")),
+        F.lit(" records and holds "), held.cast("string")))
+
+
 def envelope_decisions(users: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per envelope: ``extracted_at``, records held and a rejection message, NULL when accepted.
 
@@ -262,17 +270,9 @@ def envelope_decisions(users: DataFrame, manifests: DataFrame) -> DataFrame:
     envelope = declared.join(per_envelope, "envelope_id", "full_outer").select(
         "envelope_id", "extracted_at", "declared", "rule_message",
         F.coalesce("held_rows", F.lit(0)).cast("long").alias("held"))
-    passed = (F.col("held") > 0) & F.col("declared").isNotNull() & \
-        F.coalesce(F.col("declared") == F.col("held"), F.lit(False))
-    count_message = F.when(
-        ~passed,
-        F.concat(F.lit("rejected: envelope declares "),
-                 F.coalesce(F.col("declared").cast("string"), F.lit("no count")),
-                 F.lit(" records and holds "), F.col("held").cast("string")),
-    )
     return envelope.select(
         "envelope_id", "extracted_at", "held",
-        F.coalesce(count_message, F.col("rule_message")).alias("error_message"),
+        F.coalesce(count_message(F.col("declared"), F.col("held")), F.col("rule_message")).alias("error_message"),
     )
 
 

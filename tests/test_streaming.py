@@ -115,3 +115,52 @@ def test_load_health_stream_counts_late_rows_once(spark, tmp_path):
         if n in (1, 3):
             result = stream_load_health(spark, landing, wh, max_files_per_trigger=1)
     assert _rows(result.select(*reports.load_health(log).columns)) == _rows(reports.load_health(log))
+
+
+def _unread(*_):
+    raise AssertionError("landed records were read again")
+
+
+def test_batches_leave_the_landed_history_alone_until_a_load_is_revoked(spark, store, monkeypatch):
+    lamp, mug, pen = handmade.PRODUCTS[:3]
+
+    def load(records, load_id, first_seq=0):
+        return handmade.product_feed(spark, records, load_id, handmade.one_day_later(load_id), first_seq)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streaming, "landed", _unread)
+        streaming.apply_product_batch(store, load([lamp, mug], 1), 0)
+        streaming.apply_product_batch(store, load([{**lamp, "price": 9.0}, pen], 2), 1)
+        before = store.tables()[ingest.PRODUCTS]["buckets"]
+        streaming.apply_product_batch(store, load([{**mug, "price": 5.0}], 3), 2)
+    after = store.tables()[ingest.PRODUCTS]["buckets"]
+    assert sum(before[bucket] != after[bucket] for bucket in before) == 1
+    # A late record over the rating's range takes load 2 back: the old price returns and the pen goes.
+    streaming.apply_product_batch(store, load([{**mug, "rating": 10.5}], 2, first_seq=2), 3)
+    found = store.read(ingest.PRODUCTS).select("product_id", F.col("price").cast("double"), F.dayofmonth("ingested_at"))
+    assert sorted(map(tuple, found.collect())) == [(1, 10.0, 2), (2, 5.0, 2)]
+
+
+def test_a_revoked_cart_load_gives_back_earlier_lines(spark, store):
+    first, other = handmade.CARTS[0], handmade.CARTS[1]
+    shorter = {**first, "total": 1.0, "products": first["products"][1:2]}
+    broken = {**other, "total_quantity": 2**40}
+    streaming.apply_cart_batch(store, handmade.cart_feed(spark, [first]), 0)
+    streaming.apply_cart_batch(store, handmade.cart_feed(spark, [shorter, other], load_id=2), 1)
+    streaming.apply_cart_batch(store, handmade.cart_feed(spark, [broken], load_id=2, first_seq=2), 2)
+    once = Warehouse(spark, session.new_storage_root(spark, "once"))
+    ingest.ingest_carts(once, handmade.cart_feed(spark, [first]))
+    for table in (ingest.CARTS, ingest.CART_ITEMS):
+        assert _rows(store.read(table)) == _rows(once.read(table))
+
+
+def test_an_envelope_with_a_record_too_many_is_taken_back(spark, store):
+    ada, bo, cy, di = handmade.USERS
+    streaming.apply_manifest_batch(store, handmade.manifests(spark, [(1, 1, handmade.LOAD_TIME, 2), (2, 2, handmade.one_day_later(), 2)]), 0)
+    streaming.apply_user_batch(store, handmade.user_feed(spark, [ada, bo], 1), 0)
+    streaming.apply_user_batch(store, handmade.user_feed(spark, [{**ada, "email": "new@example.com"}], 2), 1)
+    streaming.apply_user_batch(store, handmade.user_feed(spark, [cy], 2), 2)
+    emails = lambda: sorted(r["email"] for r in store.read(ingest.USERS).collect())
+    assert emails() == ["new@example.com", "u2@example.com", "u3@example.com"]
+    streaming.apply_user_batch(store, handmade.user_feed(spark, [di], 2), 3)
+    assert emails() == ["u1@example.com", "u2@example.com"]
