@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from retail_marts.operators import checks, flatten
 from retail_marts.plans import build, corrections, customers, data_tests, history, ingest, published, reports
 from retail_marts.plans.as_sold import sales_as_sold as _sales_as_sold
 from retail_marts.plans.cube import sales_cube as _sales_cube
+from retail_marts.plans.erasure import forget_customers as _forget_customers
+from retail_marts.plans.forecast import demand_forecast as _demand_forecast
 from retail_marts.plans.recovery import recover_rejected_loads as _recover
 from retail_marts.plans.refresh import REPORT_TABLE, refresh_all as _refresh_all
 from retail_marts.plans.refresh import resume_refresh as _resume_refresh
@@ -266,6 +269,21 @@ def withdraw_load(spark, folder, load_id: int = 6):
     return corrections.withdraw_load(*_loaded_store(spark, folder, "withdrawal"), load_id)
 
 
+def forget_customers(spark, folder, user_ids: tuple[int, ...] = (1,)):
+    """Rows removed and changed in every stored table when customers are erased after a refresh."""
+    wh = _new_store(spark, "erasure")
+    _refresh_all(wh, Feeds.from_folder(spark, folder), raise_on_failure=False)
+    return _forget_customers(wh, list(user_ids))
+
+
+def correct_carts_in(spark, folder, correction: DataFrame):
+    """What a correction of single carts changes and writes after a refresh of ``folder``."""
+    wh, _ = _loaded_store(spark, folder, "correction")
+    build.publish_marts(wh, ingest.RawTables.from_warehouse(wh))
+    corrections.keep_sales_in_buckets(wh)
+    return corrections.correct_carts(wh, correction)
+
+
 def purge_old_versions(spark, folder):
     """Rows of every stored table, and rows left in its files, after a refresh on top of earlier loads and a purge."""
     wh = _new_store(spark, "purge")
@@ -359,6 +377,10 @@ def customer_cohorts(spark, folder):
     return customers.customer_cohorts(raw.carts, raw.users)
 
 
+def demand_forecast(spark, folder, month: date = date(2024, 12, 1)):
+    return _demand_forecast(_feed(spark, folder, "cart_feed"), month)
+
+
 def sales_as_sold(spark, folder):
     return _sales_as_sold(refreshed_store(spark, folder), Feeds.from_folder(spark, folder))
 

@@ -1,4 +1,4 @@
-"""Take back what loads did to the raw tables: stale cart lines, or a whole load.
+"""Correct what loads did to the raw tables: single carts, stale cart lines, or a whole load.
 
 Every stored row carries the rank of the record it came from, which names the load. So the rows
 that a correction concerns are found in the tables themselves, and only the buckets that hold
@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts import schemas
 from retail_marts.operators import checks
 from retail_marts.operators.upsert import FIRST, RANK, latest_per_key
 from retail_marts.plans import ingest
 from retail_marts.plans.build import publish_marts
+from retail_marts.plans.incremental import FACT, fact_rows
 from retail_marts.plans.ingest import CART_ITEMS, CARTS, PRODUCTS, USERS, RawTables
+from retail_marts.sources.audit import AuditLog
 from retail_marts.sources.feeds import Feeds
 from retail_marts.sources.warehouse import Warehouse
 
@@ -76,3 +79,42 @@ def withdraw_load(wh: Warehouse, feeds: Feeds, load_id: int) -> DataFrame:
         **_without(wh, USERS, ["user_id"], lost_users, ingest.user_rows(users, envelopes)),
     }, note=f"withdraw load {load_id}")
     return publish_marts(wh, RawTables.from_warehouse(wh))["fct_sales"]
+
+
+def keep_sales_in_buckets(wh: Warehouse) -> None:
+    """Store the sales fact in buckets by cart, as the raw carts are, so that corrections write little of it.
+
+    A full build stores it as one piece again. Does nothing when it lies in buckets.
+    """
+    if "buckets" not in wh.tables()[FACT]:
+        carts = wh.read(FACT).select("cart_id")
+        wh.commit(wh.stage_merge(FACT, carts, ["cart_id"], lambda old, _: old.repartition("cart_id")), note="sales in buckets")
+
+
+def correct_carts(wh: Warehouse, correction: DataFrame) -> DataFrame:
+    """Load ``correction``, cart records of a new load, and update their lines in the sales fact.
+
+    Returns for the raw carts, their lines and the sales fact: their rows, those that now differ, and
+    all rows in the files written. Only buckets that hold a corrected cart are written; where the
+    fact isn't in buckets (see ``keep_sales_in_buckets``), all of it is. A correction that breaks a
+    raw-table rule is logged as failed and changes nothing.
+    """
+    tables = {CARTS: schemas.RAW_CARTS, CART_ITEMS: schemas.RAW_CART_ITEMS, FACT: wh.read(FACT).columns}
+    before = {name: (wh.path(name), wh.read(name)) for name in tables}
+    carts = correction.select(F.col("id").alias("cart_id")).distinct()
+    ingest.ingest_carts(wh, correction, AuditLog(wh))
+    if wh.path(CARTS) != before[CARTS][0]:
+        raw = RawTables.from_warehouse(wh)
+        lines = raw.cart_items.join(carts, "cart_id", "left_semi").select(*LINE_KEY)
+        wh.commit(wh.stage_merge(
+            FACT, fact_rows(raw, lines), ["cart_id"],
+            lambda old, new: old.join(carts, "cart_id", "left_anti").unionByName(new), touched=carts), note="correct carts")
+    report = []
+    for name, columns in tables.items():
+        path, old = before[name]
+        changed = written = 0
+        if wh.path(name) != path:
+            new, old = (df.select(*columns).join(carts, "cart_id", "left_semi") for df in (wh.read(name), old))
+            changed, written = new.exceptAll(old).count(), wh.last_written(name).count()
+        report.append((name.split("/")[-1], wh.read(name).count(), changed, written))
+    return wh.spark.createDataFrame(report, "table_name string, rows long, changed_rows long, rewritten_rows long")

@@ -156,6 +156,11 @@ class Warehouse:
         entry = self.tables().get(name)
         return entry["path"] if entry else None
 
+    def last_written(self, name: str) -> DataFrame:
+        """The rows in the files that the last change of table ``name`` wrote: all rows of the buckets that it touched."""
+        entry = self.tables()[name]
+        return self._load(entry, [f for f in self.folders(entry) if f == entry["path"] or f.startswith(entry["path"] + "/")])
+
     def purge(self) -> int:
         """Delete the folders that this process wrote below the root and no current table needs.
 
