@@ -1,6 +1,8 @@
 """The incremental fact and product mart equal a full build after every load."""
 
+import handmade
 from conftest import folder
+from pyspark.sql import functions as F
 from retail_marts import session
 from retail_marts.plans import ingest
 from retail_marts.plans.incremental import apply_loads_in_order, fact_rows, product_mart_rows
@@ -28,3 +30,12 @@ def test_every_step_equals_a_full_build(spark):
     assert len(checked) >= 12
     applied = marts.wh.read("incremental/applied_loads").count()
     assert applied == 36
+
+
+def test_a_load_is_merged_once_for_all_its_feeds(spark, store):
+    feeds = handmade.feeds(spark)
+    apply_loads_in_order(store, feeds.products, feeds.carts, feeds.users, feeds.manifests)
+    loads = feeds.carts.select("load_id").distinct().count()
+    versions = store.stored_files("marts/fct_sales").select(F.regexp_extract(F.input_file_name(), "/(v-[0-9a-f]+)/", 1)).distinct().count()
+    assert versions == loads
+    assert _rows(store.read("marts/fct_sales")) == _rows(fact_rows(ingest.RawTables.from_warehouse(store)))
