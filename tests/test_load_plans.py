@@ -3,6 +3,7 @@
 import handmade
 import pytest
 
+from retail_marts.operators import checks
 from retail_marts.operators.upsert import ROWS_PER_TASK, latest_per_key, tasks_for
 from retail_marts.plans import ingest
 
@@ -39,5 +40,16 @@ def test_records_are_not_sorted_before_the_shuffle(spark):
         assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_a_feed_is_not_shuffled_by_load(spark):
+    carts = _carts(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        accepted = ingest.accepted_only(carts, "load_id", ingest.load_summary(carts, "load_id", checks.cart_rules()))
+        assert "SortMergeJoin" not in accepted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_tasks_grow_with_the_rows_and_fit_the_buckets():
     assert [tasks_for(n * ROWS_PER_TASK, 16) for n in (0, 1, 3, 16, 17, 100)] == [1, 1, 4, 16, 32, 112]
