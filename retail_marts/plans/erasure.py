@@ -46,7 +46,7 @@ def _erase_side_tables(wh: Warehouse, user_ids: list[int]) -> dict:
     set_aside = F.when(F.col("feed") == "user_feed", F.col("record_id")).when(F.col("feed") == "cart_feed", buyer)
     staged = {}
     for name, named in ((customers.MEASURES, F.col("user_id").isin(user_ids)), (recovery.SET_ASIDE, set_aside.isin(user_ids)),
-                        (api_refresh.PAGES, F.lit(True))):
+                        (api_refresh.PAGES, F.lit(True)), (api_refresh.CART_RECORDS, F.lit(True))):
         table = _holding(wh, name, named)
         if table is not None:
             staged |= wh.stage(name, table.where(~F.coalesce(named, F.lit(False))))
