@@ -1,17 +1,25 @@
 """What a load moves and sorts, and that its rows don't depend on it."""
 
+import re
+
 import handmade
 import pytest
 
+from retail_marts import schemas
 from retail_marts.operators import checks
-from retail_marts.operators.upsert import ROWS_PER_TASK, latest_per_key, tasks_for
-from retail_marts.plans import ingest
+from retail_marts.operators.upsert import RANK, ROWS_PER_TASK, latest_per_key, tasks_for
+from retail_marts.plans import build, ingest
+from retail_marts.plans.cube import sales_cube
 
 
 def _rows(df):
     return sorted(map(repr, df.select(*sorted(df.columns)).collect()))
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _carts(spark):
     """Carts sent again with fewer lines, with more, without any, and twice in one load."""
     cart = next(c for c in handmade.CARTS if c.get("products"))
@@ -40,6 +48,49 @@ def test_records_are_not_sorted_before_the_shuffle(spark):
         assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_headers_and_lines_come_from_one_shuffle(spark):
+    carts = _carts(spark)
+    both = ingest.cart_and_line_rows(carts, 4)
+    assert _plan(both).count("hashpartitioning(") == 1
+    for table, columns, rows in ((ingest.CARTS, schemas.RAW_CARTS, ingest.cart_rows), (ingest.CART_ITEMS, schemas.RAW_CART_ITEMS, ingest.cart_line_rows)):
+        assert _rows(both.where(both["table"] == table).select(*columns, RANK)) == _rows(rows(carts, 4))
+
+
+def test_a_merge_shuffles_records_only_with_the_stored_rows(spark, store, monkeypatch):
+    carts, batches, stage = handmade.feeds(spark).carts, [], store.stage_merge
+    ingest.ingest_carts(store, carts)
+    before = [_rows(store.read(name)) for name in (ingest.CARTS, ingest.CART_ITEMS)]
+    monkeypatch.setattr(store, "stage_merge", lambda name, batch, *args, **options: batches.append(batch) or stage(name, batch, *args, **options))
+    ingest.ingest_carts(store, carts)
+    assert len(batches) == 2 and not any(re.search(r"hashpartitioning\((cart_)?id#", _plan(batch)) for batch in batches)
+    assert before == [_rows(store.read(name)) for name in (ingest.CARTS, ingest.CART_ITEMS)]
+
+
+@pytest.fixture
+def raw(spark):
+    """Raw tables of made-up records, which Spark doesn't broadcast by itself."""
+    feeds = handmade.feeds(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield ingest.RawTables(
+        ingest.product_rows(feeds.products), ingest.cart_rows(feeds.carts), ingest.cart_line_rows(feeds.carts),
+        ingest.user_rows(feeds.users, feeds.manifests.select("envelope_id", "extracted_at")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_are_shuffled_by_product_only_for_a_large_catalogue(raw, monkeypatch):
+    small = build.views(raw)["int_cart_items_enriched"]
+    monkeypatch.setattr(build, "LOOKUP_PRODUCTS", 0)
+    large = build.views(raw)["int_cart_items_enriched"]
+    assert "hashpartitioning(product_id" not in _plan(small) and "hashpartitioning(product_id" in _plan(large)
+    assert _rows(small) == _rows(large)
+
+
+def test_the_cube_does_not_shuffle_the_rows_it_repeats(raw):
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(sales_cube(build.all_models(raw)["fct_sales"])))
+    assert shuffles and not any("by_month" in keys and "kind" in keys for keys in shuffles)
+
+
 def test_a_feed_is_not_shuffled_by_load(spark):
     carts = _carts(spark)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
