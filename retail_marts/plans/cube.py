@@ -33,7 +33,9 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     ids = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).cast("long").alias("id")) for kind, c in _IDS.items()])
     seen = lines.select(*SPLITS, F.inline(ids)).where(F.col("id").isNotNull()).distinct()
     # Dealt out by id, so that the repeated rows are told apart where they are made, without a shuffle.
-    once = _subtotals(seen.repartition("kind", "id")).select(*group, "kind", "id").distinct()
+    # With a number of tasks, as Spark would else join small parts whose repeated rows don't fit in memory.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = _subtotals(seen.repartition(tasks, "kind", "id")).select(*group, "kind", "id").distinct()
     both = _subtotals(sums).unionByName(once, allowMissingColumns=True)
     return both.groupBy(*group).agg(
         F.sum("lines").alias("lines"), *[F.count_if(F.col("kind") == kind).alias(kind) for kind in _IDS],
