@@ -4,6 +4,7 @@ import handmade
 from conftest import folder
 from pyspark.sql import functions as F
 from retail_marts import session
+from retail_marts.operators import checks
 from retail_marts.plans import ingest
 from retail_marts.plans.incremental import apply_loads_in_order, fact_rows, product_mart_rows
 from retail_marts.sources.feeds import Feeds
@@ -39,3 +40,21 @@ def test_a_load_is_merged_once_for_all_its_feeds(spark, store):
     versions = store.stored_files("marts/fct_sales").select(F.regexp_extract(F.input_file_name(), "/(v-[0-9a-f]+)/", 1)).distinct().count()
     assert versions == loads
     assert _rows(store.read("marts/fct_sales")) == _rows(fact_rows(ingest.RawTables.from_warehouse(store)))
+
+
+def test_merges_keep_one_file_in_each_bucket(spark, store):
+    feeds = handmade.feeds(spark)
+    for load_id in (1, 2):
+        apply_loads_in_order(
+            store, feeds.products.withColumn("load_id", F.lit(load_id).cast("long")), feeds.carts.withColumn("load_id", F.lit(load_id).cast("long")),
+            feeds.users, feeds.manifests)
+    for name in ("marts/fct_sales", "marts/mart_product_performance", ingest.CARTS, ingest.CART_ITEMS):
+        files = [path.rsplit("/", 1)[0] for path in store.read(name).inputFiles()]
+        assert len(files) == len(set(files)) > 1, name
+
+
+def test_kept_results_of_a_few_rows_lie_in_few_partitions(spark):
+    carts = handmade.feeds(spark).carts
+    with ingest.kept(ingest.load_summary(carts, "load_id", checks.cart_rules())) as summary:
+        assert summary.count() > 0
+        assert summary.rdd.getNumPartitions() == 1
