@@ -104,3 +104,15 @@ def test_a_feed_is_not_shuffled_by_load(spark):
 
 def test_tasks_grow_with_the_rows_and_fit_the_buckets():
     assert [tasks_for(n * ROWS_PER_TASK, 16) for n in (0, 1, 3, 16, 17, 100)] == [1, 1, 4, 16, 32, 112]
+
+
+def test_customers_are_not_shuffled_by_envelope(spark):
+    feeds = handmade.feeds(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = ingest.user_rows(feeds.users, feeds.manifests.select("envelope_id", "extracted_at"))
+        assert "hashpartitioning(envelope_id" not in _plan(rows)
+        assert rows.count() == len(handmade.USERS)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
