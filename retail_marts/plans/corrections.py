@@ -23,6 +23,14 @@ from retail_marts.sources.warehouse import Warehouse
 
 STALE_LINES = "removed_cart_lines"
 LINE_KEY = ["cart_id", "line_number"]
+# Up to this many ids, about 200 MB, go to every executor. More are shuffled with the rows looked up by them.
+LOOKUP_IDS = 4_000_000
+
+
+def _looked_up(ids: DataFrame) -> DataFrame:
+    """Distinct ``ids`` as they select rows of a much larger table, whose shuffle is spared when they are few enough."""
+    ids = ids.distinct()
+    return F.broadcast(ids) if ids.count() <= LOOKUP_IDS else ids
 
 
 def remove_stale_lines(wh: Warehouse) -> DataFrame:
@@ -101,13 +109,14 @@ def correct_carts(wh: Warehouse, correction: DataFrame) -> DataFrame:
     """
     tables = {CARTS: schemas.RAW_CARTS, CART_ITEMS: schemas.RAW_CART_ITEMS, FACT: wh.read(FACT).columns}
     before = {name: (wh.path(name), wh.read(name)) for name in tables}
-    carts = correction.select(F.col("id").alias("cart_id")).distinct()
+    carts = _looked_up(correction.select(F.col("id").alias("cart_id")))
     ingest.ingest_carts(wh, correction, AuditLog(wh))
     if wh.path(CARTS) != before[CARTS][0]:
         raw = RawTables.from_warehouse(wh)
-        lines = raw.cart_items.join(carts, "cart_id", "left_semi").select(*LINE_KEY)
+        corrected = RawTables(
+            raw.products, raw.carts.join(carts, "cart_id", "left_semi"), raw.cart_items.join(carts, "cart_id", "left_semi"), raw.users)
         wh.commit(wh.stage_merge(
-            FACT, fact_rows(raw, lines), ["cart_id"],
+            FACT, fact_rows(corrected), ["cart_id"],
             lambda old, new: old.join(carts, "cart_id", "left_anti").unionByName(new), touched=carts), note="correct carts")
     report = []
     for name, columns in tables.items():

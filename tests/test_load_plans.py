@@ -8,7 +8,7 @@ import pytest
 from retail_marts import schemas
 from retail_marts.operators import checks
 from retail_marts.operators.upsert import RANK, ROWS_PER_TASK, latest_per_key, tasks_for
-from retail_marts.plans import build, ingest
+from retail_marts.plans import build, corrections, ingest
 from retail_marts.plans.cube import sales_cube
 
 
@@ -116,3 +116,30 @@ def test_customers_are_not_shuffled_by_envelope(spark):
         assert rows.count() == len(handmade.USERS)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Tables as Spark joins them when none looks small enough to be sent to every executor."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def _merged_plans(store, monkeypatch):
+    """The plans of the batches that later merges of ``store`` get, by table."""
+    plans, stage = {}, store.stage_merge
+    monkeypatch.setattr(store, "stage_merge", lambda name, batch, *a, **k: plans.update({name: _plan(batch)}) or stage(name, batch, *a, **k))
+    return plans
+
+
+def test_a_correction_does_not_shuffle_all_lines(spark, store, monkeypatch, large_tables):
+    raw = ingest.ingest_all(store, handmade.feeds(spark))
+    build.publish_marts(store, raw, sales_in_buckets=True)
+    plans = _merged_plans(store, monkeypatch)
+    corrections.keep_sales_in_buckets(store)
+    assert not plans
+    corrections.correct_carts(store, handmade.cart_feed(spark, [{**handmade.CARTS[0], "total": 1.0}], 2, handmade.one_day_later()))
+    assert not re.search("SortMergeJoin.*LeftSemi", plans[build.mart_table("fct_sales")])
