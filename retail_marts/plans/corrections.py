@@ -7,7 +7,9 @@ them are written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts import schemas
@@ -50,12 +52,17 @@ def remove_stale_lines(wh: Warehouse) -> DataFrame:
     return removed
 
 
-def _without(wh: Warehouse, table: str, keys: list[str], lost: DataFrame, rows: DataFrame, **kept_first) -> dict:
-    """Stage ``table`` with the rows of the keys in ``lost`` made anew from ``rows``; keys without any are gone."""
-    lost = lost.select(*keys)
-    again = latest_per_key(rows.join(lost, keys, "left_semi"), keys, **kept_first)
+def _without(
+    wh: Warehouse, table: str, keys: list[str], lost: Column, feed: DataFrame, rows: Callable[[DataFrame], DataFrame], **kept_first,
+) -> dict:
+    """Stage ``table`` with its ``lost`` rows made anew by ``rows`` from the records of ``feed``; keys without any are gone."""
+    gone = wh.read(table).where(lost).select(*keys)
+    again = rows(feed.join(_looked_up(gone.select(F.col(keys[0]).alias("id"))), "id", "left_semi"))
+    if len(keys) > 1:
+        again = again.join(gone, keys, "left_semi")
+    again = latest_per_key(again, keys, **kept_first)
     return wh.stage_merge(
-        table, again, keys[:1], lambda old, new: old.join(lost, keys, "left_anti").unionByName(new), touched=lost)
+        table, again, keys[:1], lambda old, new: old.where(~F.coalesce(lost, F.lit(False))).unionByName(new), touched=gone)
 
 
 def withdraw_load(wh: Warehouse, feeds: Feeds, load_id: int) -> DataFrame:
@@ -77,14 +84,14 @@ def withdraw_load(wh: Warehouse, feeds: Feeds, load_id: int) -> DataFrame:
     users = feeds.users.drop("password")
     envelopes = ingest.envelope_decisions(users, feeds.manifests).where(F.col("error_message").isNull())
     envelopes = envelopes.join(feeds.manifests.where(others), "envelope_id", "left_semi").select("envelope_id", "extracted_at")
-    withdrawn = feeds.manifests.where(~others).select(F.col("envelope_id").alias("envelope"))
-    lost_users = wh.read(USERS).withColumn("envelope", F.col(f"{RANK}.seq")).join(withdrawn, "envelope", "left_semi")
+    # A load has few snapshots.
+    withdrawn = [r["envelope_id"] for r in feeds.manifests.where(~others).select("envelope_id").collect()]
     wh.commit({
-        **_without(wh, PRODUCTS, ["product_id"], wh.read(PRODUCTS).where(from_load | (F.col(f"{FIRST}.load_id") == load_id)),
-                   ingest.product_rows(products), keep_first={"ingested_at": FIRST}),
-        **_without(wh, CARTS, ["cart_id"], wh.read(CARTS).where(from_load), ingest.cart_rows(carts)),
-        **_without(wh, CART_ITEMS, LINE_KEY, wh.read(CART_ITEMS).where(from_load), ingest.cart_line_rows(carts)),
-        **_without(wh, USERS, ["user_id"], lost_users, ingest.user_rows(users, envelopes)),
+        **_without(wh, PRODUCTS, ["product_id"], from_load | (F.col(f"{FIRST}.load_id") == load_id),
+                   products, ingest.product_rows, keep_first={"ingested_at": FIRST}),
+        **_without(wh, CARTS, ["cart_id"], from_load, carts, ingest.cart_rows),
+        **_without(wh, CART_ITEMS, LINE_KEY, from_load, carts, ingest.cart_line_rows),
+        **_without(wh, USERS, ["user_id"], F.col(f"{RANK}.seq").isin(withdrawn), users, lambda sent: ingest.user_rows(sent, envelopes)),
     }, note=f"withdraw load {load_id}")
     return publish_marts(wh, RawTables.from_warehouse(wh))["fct_sales"]
 

@@ -135,6 +135,14 @@ def _merged_plans(store, monkeypatch):
     return plans
 
 
+def test_a_withdrawal_does_not_shuffle_the_feeds(spark, store, monkeypatch, large_tables):
+    feeds = handmade.feeds(spark)
+    ingest.ingest_all(store, feeds)
+    plans = _merged_plans(store, monkeypatch)
+    corrections.withdraw_load(store, feeds, 1)
+    assert not re.search("SortMergeJoin.*LeftSemi", plans[ingest.CARTS] + plans[ingest.PRODUCTS])
+
+
 def test_a_correction_does_not_shuffle_all_lines(spark, store, monkeypatch, large_tables):
     raw = ingest.ingest_all(store, handmade.feeds(spark))
     build.publish_marts(store, raw, sales_in_buckets=True)
