@@ -8,7 +8,7 @@ import pytest
 from retail_marts import schemas
 from retail_marts.operators import checks
 from retail_marts.operators.upsert import RANK, ROWS_PER_TASK, latest_per_key, tasks_for
-from retail_marts.plans import build, corrections, ingest
+from retail_marts.plans import build, corrections, ingest, published
 from retail_marts.plans.cube import sales_cube
 
 
@@ -151,3 +151,9 @@ def test_a_correction_does_not_shuffle_all_lines(spark, store, monkeypatch, larg
     assert not plans
     corrections.correct_carts(store, handmade.cart_feed(spark, [{**handmade.CARTS[0], "total": 1.0}], 2, handmade.one_day_later()))
     assert not re.search("SortMergeJoin.*LeftSemi", plans[build.mart_table("fct_sales")])
+
+
+def test_published_lines_are_shuffled_by_cart_only(spark, store, large_tables):
+    build.publish_marts(store, ingest.ingest_all(store, handmade.feeds(spark)))
+    published.publish_names(store)
+    assert "hashpartitioning(product_id" not in _plan(spark.table("intermediate.int_cart_items_enriched"))
